@@ -36,17 +36,22 @@ def build_session(master: str = "local[*]", app: str = "tidewater",
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables and checkpoints of this session."""
-    current = spark.conf.get(_WORK_KEY, None)
-    if not current:
+    """The shared folder for written tables and checkpoints of this session.
+
+    It is ``spark.checkpoint.dir`` when the cluster names one, else the
+    SparkContext's checkpoint folder; only when neither exists is a fresh
+    folder made and set as the checkpoint folder (local runs and tests).
+    """
+    current = spark.sparkContext.getConf().get(_WORK_KEY, None)
+    if current:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(current)
+        return current.rstrip("/")
+    sc_dir = spark.sparkContext.getCheckpointDir()
+    if not sc_dir:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
         sc_dir = spark.sparkContext.getCheckpointDir()
-        current = sc_dir
-    if not current:
-        current = tempfile.mkdtemp(prefix="tidewater-")
-        spark.conf.set(_WORK_KEY, current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(current, "rdd-checkpoints"))
-    return current
+    return sc_dir.rstrip("/")
 
 
 def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
