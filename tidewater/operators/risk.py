@@ -27,7 +27,7 @@ from tidewater.functions.columns import iso_week_start, key_to_date, sum0
 from tidewater.functions.joins import product_attrs
 from tidewater.functions.sql_twin import CLEAN, key_date
 from tidewater.operators.kpis import customer_ltv, is_rev
-from tidewater.session import job_dir
+from tidewater.session import job_dir, ship_package
 from tidewater.sources.tables import Tables
 
 # ---------------------------------------------------------------- anomaly features
@@ -153,6 +153,7 @@ FOREST_SCHEMA = ("tree int, node int, feature int, threshold double, left int, r
 
 def fit_forest(rows: DataFrame, key_cols: list[str], features: list[str]) -> DataFrame:
     """Grow the forest; one row per tree node (at most trees x 511 rows)."""
+    ship_package(rows.sparkSession)
     n = rows.count()
     samples = forest_samples(rows, key_cols, features, n)
     height = int(math.ceil(math.log2(max(min(FOREST_SAMPLE, n), 2))))
@@ -165,6 +166,7 @@ def score_forest(rows: DataFrame, forest: DataFrame, features: list[str]) -> Dat
     The forest table is bounded by its parameters (trees x nodes), so it is
     collected once and broadcast to the scoring tasks."""
     spark = rows.sparkSession
+    ship_package(spark)
     nodes = forest.orderBy("tree", "node").toPandas()
     trees = []
     for _, t in nodes.groupby("tree"):

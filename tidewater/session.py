@@ -63,3 +63,20 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     if fresh:
         base = os.path.join(base, uuid.uuid4().hex[:12])
     return base
+
+
+_PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package when it is not installed.
+
+    Python functions that run in tasks (pandas UDFs, ``mapInPandas``) are
+    unpickled by the workers, which import the package by name.  Workers
+    started by this session get the package folder on their path; on a
+    cluster, ship the package with ``--py-files`` or install it instead.
+    """
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if _PACKAGE_PARENT not in paths:
+        env["PYTHONPATH"] = os.pathsep.join(paths + [_PACKAGE_PARENT])

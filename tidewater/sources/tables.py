@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.functions.flags import clean_flags
+from tidewater.session import ship_package
 
 FACTS = ("fact_orders", "fact_shipments", "fact_inventory", "fact_procurement", "fact_returns")
 DIMENSIONS = ("dim_customer", "dim_product", "dim_vendor", "dim_warehouse", "dim_code")
@@ -27,6 +28,7 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        ship_package(spark)
         self._raw: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:

@@ -21,7 +21,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tidewater.functions.flags import clean_flags
 from tidewater.operators.kpis import is_late_rev, is_rev
-from tidewater.session import job_dir
+from tidewater.session import job_dir, ship_package
 from tidewater.sources import store
 from tidewater.sources.tables import Tables
 
@@ -104,6 +104,7 @@ def flag_late(batch: DataFrame, prior_max: _dt.datetime | None, late_after: _dt.
     is collected (one value per partition), and each partition then scans its
     rows starting from the maximum of everything before it."""
     spark = batch.sparkSession
+    ship_package(spark)
     ranged = (batch.repartitionByRange("ingested_at").sortWithinPartitions("ingested_at")
               .withColumn("_p", F.spark_partition_id()))
     maxima = {r["_p"]: r["m"] for r in ranged.groupBy("_p").agg(F.max("order_ts").alias("m")).collect()}
