@@ -110,3 +110,14 @@ def test_typed_staging_keeps_bad_values_as_null(spark):
 def test_kpi_publish_has_every_metric(spark, sf_small):
     rows = build.kpi_publish(Tables(spark, sf_small)).collect()
     assert {r.metric for r in rows} == {m[0] for m in build.KPI_DICTIONARY}
+
+
+def test_adhoc_sql_reads_and_refuses_writes(spark, sf_small):
+    import pytest
+
+    from tidewater.plans.adhoc import run_sql
+    got = run_sql(spark, sf_small, "SELECT warehouse_key, count(*) AS n FROM fact_orders GROUP BY 1", limit=3)
+    assert got.count() <= 3 and got.columns == ["warehouse_key", "n"]
+    for bad in ("DROP TABLE fact_orders", "SELECT 1; DELETE FROM fact_orders", "WITH x AS (SELECT 1) INSERT INTO t SELECT * FROM x"):
+        with pytest.raises(ValueError):
+            run_sql(spark, sf_small, bad)
