@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import key_month, key_to_date, key_year, ratio, sum0, sum_if
-from tidewater.functions.joins import bounded, code_set, product_attrs
+from tidewater.functions.joins import by_size, code_set, product_attrs
 from tidewater.functions.sql_twin import CLEAN, key_date, key_month as sql_month, key_year as sql_year
 from tidewater.operators.kpis import is_rev
 from tidewater.sources.tables import Tables
@@ -637,7 +637,7 @@ SELECT vendor_key, sla, reliability, perfect, quality, risk, composite,
 def vendor_concentration(orders: DataFrame, vendors: DataFrame, products: DataFrame) -> DataFrame:
     """Top vendor share of revenue, preferred-vendor mix, single-source share and vendor count."""
     rev = orders.filter(is_rev()).groupBy("vendor_key").agg(F.sum("net_sales").alias("rev"))
-    pref = bounded(vendors.filter(F.col("preferred_flag") == 1).select("vendor_key").distinct())
+    pref = by_size(vendors.filter(F.col("preferred_flag") == 1).select("vendor_key").distinct())
     preferred = rev.join(pref, "vendor_key", "left_semi").agg(F.sum("rev").alias("p")).scalar()
     tot = rev.agg(F.sum("rev").alias("t"), F.max("rev").alias("m"))
     single = products.agg(F.avg(F.col("vendor_key").isNotNull().cast("double"))).scalar()

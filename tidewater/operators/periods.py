@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import key_to_date, key_year, ratio, sum0, sum_if
-from tidewater.functions.joins import bounded, product_attrs, warehouse_names
+from tidewater.functions.joins import by_size, product_attrs, warehouse_names
 from tidewater.functions.sql_twin import CLEAN, key_date, key_month as sql_month, key_year as sql_year
 from tidewater.operators.kpis import is_rev
 from tidewater.sources.tables import Tables
@@ -274,9 +274,9 @@ def row_scope(orders: DataFrame, warehouses: DataFrame, users: DataFrame) -> Dat
     regional users their market, every other role all lines.  A data filter
     by equi-joins to the (bounded) user map, not access control."""
     lines = orders.select("order_line_key", "warehouse_key")
-    mgr = bounded(users.filter(F.col("role") == "Warehouse_Mgr").select("user", "warehouse_key"))
-    ops = bounded(users.filter(F.col("role") == "Region_Ops").select("user", "market_code"))
-    free = bounded(users.filter(~F.col("role").isin("Warehouse_Mgr", "Region_Ops")).select("user"))
+    mgr = by_size(users.filter(F.col("role") == "Warehouse_Mgr").select("user", "warehouse_key"))
+    ops = by_size(users.filter(F.col("role") == "Region_Ops").select("user", "market_code"))
+    free = by_size(users.filter(~F.col("role").isin("Warehouse_Mgr", "Region_Ops")).select("user"))
     markets = warehouse_names(warehouses, "market_code").select("warehouse_key", "market_code")
     by_wh = lines.join(mgr, "warehouse_key")
     by_market = lines.join(markets, "warehouse_key").join(ops, "market_code").select("user", "order_line_key", "warehouse_key")

@@ -2,8 +2,8 @@
 
 Documents are split into titled sections; questions are scored against every
 section lexically (shared tokens) and densely (64-bucket hashed bags of
-words).  Questions come from a bounded reference table, so they are
-broadcast; sections stay partitioned.  Per-question top-k uses ``row_number``
+words).  Questions come from a reference table that Spark broadcasts when
+it is under the size threshold; sections stay partitioned.  Per-question top-k uses ``row_number``
 with a limit, which Spark runs as a partial top-k on the map side before the
 shuffle, so no task ever holds every section of one question.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.joins import bounded
+from tidewater.functions.joins import by_size
 from tidewater.session import job_dir, work_dir
 from tidewater.sources.tables import Tables
 
@@ -105,7 +105,7 @@ def hash_embedding(chunks: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def _questions(cases: DataFrame) -> DataFrame:
-    return bounded(cases.select("case_id", token_set(F.col("question")).alias("q_tokens"),
+    return by_size(cases.select("case_id", token_set(F.col("question")).alias("q_tokens"),
                                 hash_vector(F.col("question")).alias("q_vec")))
 
 
@@ -128,7 +128,7 @@ def lexical_search(chunks: DataFrame, cases: DataFrame, top_k: int = TOP_K) -> D
 
     Section tokens are exploded and joined to the broadcast question tokens,
     so only (question, section) pairs that share a token are formed."""
-    q = bounded(cases.select("case_id", F.explode(token_set(F.col("question"))).alias("token"))
+    q = by_size(cases.select("case_id", F.explode(token_set(F.col("question"))).alias("token"))
                 .withColumn("q_n", F.count("*").over(Window.partitionBy("case_id"))))
     c = chunks.select("chunk_id", F.explode(token_set(F.col("text"))).alias("token"))
     shared = (c.join(q, "token").groupBy("case_id", "chunk_id")

@@ -19,13 +19,15 @@ _WORK_KEY = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", app: str = "tidewater",
                   shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with adaptive execution on, UTC time and the UI off."""
+    """A session with adaptive execution on, a 64 MB broadcast ceiling, UTC
+    time and the UI off."""
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.autoBroadcastJoinThreshold", str(64 * 1024 * 1024))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
