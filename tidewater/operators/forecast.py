@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.sql_twin import CLEAN, key_date
 from tidewater.operators.kpis import demand_weekly
-from tidewater.session import job_dir
+from tidewater.session import job_dir, work_dir
 from tidewater.sources.tables import Tables
 
 FEATURES = ("lag_1", "lag_2", "lag_4", "roll_mean_4", "week_of_year", "month", "category_code")
@@ -155,6 +155,10 @@ def psi_drift(features: DataFrame, names=PSI_FEATURES) -> DataFrame:
     Bin edges are the reference deciles (linear interpolation); counts for
     every bin on both sides come from one aggregation pass per feature."""
     spark = features.sparkSession
+    work_dir(spark)
+    # The weekly table is small; checkpointing it once keeps the several small
+    # actions below from re-aggregating the order lines each time.
+    features = features.select("week_start_date", *names).checkpoint()
     weeks = features.select("week_start_date").distinct()
     pos = weeks.select("week_start_date", (F.row_number().over(Window.orderBy("week_start_date")) - 1).alias("p"),
                        F.count("*").over(Window.partitionBy()).alias("n"))
