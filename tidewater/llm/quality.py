@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import each_text, spaced_words, utf8
+from tidewater.llm.words import each_text, in_fold, spaced_words, utf8
 from tidewater.session import ship_package
 
 #: Labelled documents that the classifier is fitted on, at most.  Their features go to the driver.
@@ -94,11 +94,6 @@ class FactorisationMachine:
                 self.bias -= rate * error / np.sqrt(seen_bias)
 
 
-def in_fold(doc_id: Column | str, folds: int, fold: int) -> Column:
-    """Whether a document belongs to the given fold, by the CRC-32 of its id's digits."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
-
-
 def fit_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame,
                 max_labelled: int = MAX_LABELLED) -> FactorisationMachine:
     """Fit on labelled documents outside fold 0 of 5, ``max_labelled`` of them at most, chosen by a hash of their id.
