@@ -31,3 +31,20 @@ def test_rolling_orders_are_not_sums_of_daily_counts(spark):
     assert out[dt.date(2024, 1, 1)] == 1
     assert out[dt.date(2024, 1, 11)] == 2
     assert len(out) == 11
+
+
+def test_a_capped_term_without_a_value_stays_null(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.operators.measures import _capped
+    rows = spark.createDataFrame([(None,), (0.5,), (3.0,)], "x double").select(_capped(F.col("x"), 1.0)).collect()
+    assert [r[0] for r in rows] == [None, 0.5, 1.0]
+
+
+def test_a_carrier_without_freight_cost_has_no_route_score(spark):
+    from tidewater.operators.measures import freight_efficiency
+    shipments = spark.createDataFrame([(1, 7, 0.0, 1, 5.0, 1, 0), (2, 8, 16.0, 1, 5.0, 1, 0)],
+                                      "order_id long, carrier_key long, freight_cost double, unit_count int, "
+                                      "distance_km_proxy double, is_otif int, days_delay int")
+    score = {r.carrier_key: r[-1] for r in freight_efficiency(shipments).collect()}
+    assert score[7] is None and abs(score[8] - 100 * (0.6 + 0.25 + 0.15 * 0.5)) < 1e-9

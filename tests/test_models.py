@@ -121,3 +121,10 @@ def test_refresh_then_score_every_row_once(spark, sf_small, tmp_path):
     leaky = report[(report.component == "churn_leaky") & (report.metric == "auc")].value
     assert leaky.isna().all() or (leaky >= 0.99).all()
 
+
+def test_split_takes_the_same_share_of_every_class(spark):
+    from tidewater.operators.risk import stratified_split
+    rows = [(k, int(k % 10 == 0)) for k in range(1000)] + [(2000, None)]
+    split = stratified_split(spark.createDataFrame(rows, "k long, label int"), "k", "label", 0.25)
+    test = {r.label: r["count"] for r in split.where("split = 'test'").groupBy("label").count().collect()}
+    assert abs(test[0] - 225) <= 1 and abs(test[1] - 25) <= 1 and split.count() == len(rows)

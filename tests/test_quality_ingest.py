@@ -116,8 +116,27 @@ def test_adhoc_sql_reads_and_refuses_writes(spark, sf_small):
     import pytest
 
     from tidewater.plans.adhoc import run_sql
-    got = run_sql(spark, sf_small, "SELECT warehouse_key, count(*) AS n FROM fact_orders GROUP BY 1", limit=3)
-    assert got.count() <= 3 and got.columns == ["warehouse_key", "n"]
+    got = run_sql(spark, sf_small, "SELECT warehouse_key, count(*) AS n FROM fact_orders GROUP BY 1")
+    orders = Tables(spark, sf_small).raw("fact_orders")
+    assert got.count() == orders.select("warehouse_key").distinct().count() and got.columns == ["warehouse_key", "n"]
     for bad in ("DROP TABLE fact_orders", "SELECT 1; DELETE FROM fact_orders", "WITH x AS (SELECT 1) INSERT INTO t SELECT * FROM x"):
         with pytest.raises(ValueError):
             run_sql(spark, sf_small, bad)
+
+
+def test_a_value_that_moves_past_a_null_changes_the_fingerprint(spark):
+    one = spark.createDataFrame([(5, None), (None, 7)], "a long, b long")
+    other = spark.createDataFrame([(None, 5), (None, 7)], "a long, b long")
+    assert ingest.fingerprint(one) == ingest.fingerprint(one.orderBy("b")) != ingest.fingerprint(other)
+
+
+def test_late_lanes_cover_every_matched_shipment(spark, sf_small):
+    from tidewater.plans.adhoc import late_lanes_job
+    rows = late_lanes_job(spark, sf_small).collect()
+    t = Tables(spark, sf_small)
+    warehouses = {r.warehouse_key for r in t.raw("dim_warehouse").collect()}
+    carriers = {r.code_key for r in t.raw("dim_code").collect()}
+    shipments = [r for r in t.raw("fact_shipments").collect() if r.warehouse_key in warehouses and r.carrier_key in carriers]
+    assert sum(r.shipments for r in rows) == len(shipments)
+    assert abs(sum(r.delay_share for r in rows) - 1) < 1e-9
+    assert abs(sum(r.freight for r in rows) - sum(r.freight_cost for r in shipments)) < 1e-3

@@ -26,6 +26,11 @@ from tidewater.operators.kpis import is_rev
 from tidewater.sources.tables import Tables
 
 
+def _capped(value: Column, most: float) -> Column:
+    """``value``, at most ``most``; null stays null, which ``least`` alone would turn into ``most``."""
+    return F.when(value.isNotNull(), F.least(value, F.lit(most)))
+
+
 def _month(key: str = "order_date_key") -> Column:
     return key_month(key).alias("month")
 
@@ -608,7 +613,7 @@ def vendor_scorecard(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     risk = F.least(F.lit(1.0), 0.5 * late + 0.25 * (F.lit(1.0) - quality) + 0.15 * lt_std / 6.0 + 0.1 * cancel)
     margin = ratio("prof", "rev")
     composite = 100.0 * (0.4 * _z(rel) + 0.25 * _z(quality) + 0.2 * _z(F.lit(1.0) - risk)
-                         + 0.15 * _z(F.least(F.lit(1.0), margin / 0.12)))
+                         + 0.15 * _z(_capped(margin / 0.12, 1.0)))
     scored = j.select("vendor_key", sla.alias("sla"), rel.alias("reliability"), perf.alias("perfect"),
                       quality.alias("quality"), risk.alias("risk"), composite.alias("composite"))
     return scored.withColumn("score_rank", F.dense_rank().over(Window.orderBy(F.col("composite").desc())))
@@ -628,7 +633,7 @@ VENDOR_SCORECARD_SQL = CLEAN + """
   k AS (SELECT vendor_key, ot / v AS sla, rl / v AS reliability, pf / v AS perfect, 1 - df / v AS quality,
                least(1, 0.5 * late + 0.25 * (df / v) + 0.15 * lt / 6 + 0.1 * cn / v) AS risk, margin FROM g, n),
   c AS (SELECT *, 100 * (0.4 * coalesce(reliability, 0) + 0.25 * coalesce(quality, 0) + 0.2 * coalesce(1 - risk, 0)
-                       + 0.15 * coalesce(least(1, margin / 0.12), 0)) AS composite FROM k)
+                       + 0.15 * CASE WHEN margin IS NULL THEN 0 ELSE least(1, margin / 0.12) END) AS composite FROM k)
 SELECT vendor_key, sla, reliability, perfect, quality, risk, composite,
        CAST(dense_rank() OVER (ORDER BY composite DESC) AS INTEGER) AS score_rank FROM c
 """
@@ -698,7 +703,7 @@ def freight_efficiency(shipments: DataFrame) -> DataFrame:
     j = g.join(d, "carrier_key")
     cps = ratio("freight", "n_orders")
     otif, delay = ratio("otif", "n_orders"), ratio("delay", "n_orders")
-    score = 100.0 * (0.6 * otif + 0.25 * (F.lit(1.0) - delay) + 0.15 * F.least(F.lit(1.0), ratio(F.lit(8.0), cps)))
+    score = 100.0 * (0.6 * otif + 0.25 * (F.lit(1.0) - delay) + 0.15 * _capped(ratio(F.lit(8.0), cps), 1.0))
     return j.select("carrier_key", cps.alias("cost_per_shipment"), ratio("freight", "throughput_units").alias("cost_per_unit"),
                     ratio("freight", "distance_km").alias("freight_per_km"), "throughput_units", "distance_km",
                     score.alias("route_score"))
@@ -711,7 +716,7 @@ FREIGHT_EFFICIENCY_SQL = CLEAN + f"""
                count(DISTINCT CASE WHEN days_delay > 0 THEN order_id END) AS dl FROM s GROUP BY 1)
 SELECT carrier_key, freight / nullif(n, 0) AS cost_per_shipment, freight / nullif(tu, 0) AS cost_per_unit,
        freight / nullif(dk, 0) AS freight_per_km, tu AS throughput_units, dk AS distance_km,
-       100.0 * (0.6 * ot / n + 0.25 * (1 - dl / n) + 0.15 * least(1, 8 / nullif(freight / n, 0))) AS route_score
+       100.0 * (0.6 * ot / n + 0.25 * (1 - dl / n) + 0.15 * CASE WHEN freight / n <> 0 THEN least(1, 8 / (freight / n)) END) AS route_score
 FROM g
 """
 
@@ -769,7 +774,7 @@ def sustainability(shipments: DataFrame, orders: DataFrame, codes: DataFrame) ->
     j = d.join(co2, "month").join(rev, "month", "left")
     intensity = ratio("co2_kg", "revenue")
     ground, expedite, air = ratio("ground", "n_orders"), ratio("expedite", "n_orders"), ratio("air", "n_orders")
-    score = 100.0 * (0.5 * _z(ground) + 0.3 * _z(F.least(F.lit(1.0), ratio(F.lit(0.05), intensity)))
+    score = 100.0 * (0.5 * _z(ground) + 0.3 * _z(_capped(ratio(F.lit(0.05), intensity), 1.0))
                      + 0.2 * _z(F.lit(1.0) - expedite))
     return j.select("month", "co2_kg", (F.col("co2_kg") / 1000.0).alias("co2_tonnes"),
                     ratio("co2_kg", "n_orders").alias("co2_per_shipment"), intensity.alias("co2_intensity"),
@@ -784,7 +789,7 @@ SUSTAINABILITY_SQL = CLEAN + ", " + _mode_sql_lines() + f""",
   r AS (SELECT {sql_month('order_date_key')} AS month, sum(net_sales) AS revenue FROM o
         WHERE order_date_key IS NOT NULL AND is_revenue = 1 GROUP BY 1)
 SELECT month, co2 AS co2_kg, co2 / 1000.0 AS co2_tonnes, co2 / n AS co2_per_shipment, co2 / nullif(revenue, 0) AS co2_intensity,
-       100.0 * (0.5 * coalesce(ground, 0) + 0.3 * coalesce(least(1, 0.05 / nullif(co2 / nullif(revenue, 0), 0)), 0)
+       100.0 * (0.5 * coalesce(ground, 0) + 0.3 * CASE WHEN co2 / nullif(revenue, 0) <> 0 THEN least(1, 0.05 / (co2 / revenue)) ELSE 0 END
                 + 0.2 * coalesce(1 - exped, 0)) AS score,
        co2 * (1 - 0.45 * air) AS co2_if_shift
 FROM g LEFT JOIN r USING (month)
@@ -810,7 +815,7 @@ def health_score(orders: DataFrame, shipments: DataFrame, inventory: DataFrame)
     fill = ratio(sold, sold + sum0(F.col("unfilled")) + sum0(F.col("canceled_units")))
     margin = ratio("prof", "rev")
     score = (30.0 * _z(F.col("otif")) + 20.0 * _z(F.col("perfect")) + 15.0 * _z(fill)
-             + 0.15 * _z(F.least(F.lit(100.0), 100.0 * margin / 0.12)) + 10.0 * _z(F.lit(1.0) - F.col("stockout"))
+             + 0.15 * _z(_capped(100.0 * margin / 0.12, 100.0)) + 10.0 * _z(F.lit(1.0) - F.col("stockout"))
              + 10.0 * _z(F.col("vendor_sla")))
     return j.select("month", "otif", "perfect", fill.alias("fill"), margin.alias("margin"), "stockout", "vendor_sla",
                     score.alias("score"))
@@ -835,7 +840,7 @@ HEALTH_SCORE_SQL = CLEAN + f"""
         FROM m LEFT JOIN a USING (month) LEFT JOIN b USING (month) LEFT JOIN c USING (month))
 SELECT month, otif, perfect, fill, margin, stockout, vendor_sla,
        30 * coalesce(otif, 0) + 20 * coalesce(perfect, 0) + 15 * coalesce(fill, 0)
-       + 0.15 * coalesce(least(100, 100 * margin / 0.12), 0) + 10 * coalesce(1 - stockout, 0) + 10 * coalesce(vendor_sla, 0) AS score
+       + 0.15 * CASE WHEN margin IS NULL THEN 0 ELSE least(100, 100 * margin / 0.12) END + 10 * coalesce(1 - stockout, 0) + 10 * coalesce(vendor_sla, 0) AS score
 FROM j
 """
 

@@ -331,13 +331,16 @@ def stand_in_scores(churn: DataFrame) -> DataFrame:
                         F.least(F.lit(1.0), F.col("tenure_days") / 1000.0).alias("probability"))
 
 
-def hash_split(df: DataFrame, key: str, test_share: float, salt: int = 7) -> DataFrame:
-    """Add ``split``: a deterministic hash of the key puts ``test_share`` of
-    the rows in 'test'.  The hash is independent of the label, so every label
-    class is split in the same proportion (stratified in expectation) without
-    ranking rows inside a class."""
-    bucket = F.pmod(F.xxhash64(F.col(key), F.lit(salt)), F.lit(10000))
-    return df.withColumn("split", F.when(bucket < int(round(test_share * 10000)), "test").otherwise("train"))
+def stratified_split(df: DataFrame, key: str, label: str, test_share: float, salt: int = 7) -> DataFrame:
+    """Add ``split``: of every label class, the ``test_share`` with the lowest
+    hash of the key is 'test'.  The cut is a quantile of the class's hashes, so
+    no task ranks a whole class."""
+    hashed = df.withColumn("_hash", F.xxhash64(F.col(key), F.lit(salt)))
+    cuts = hashed.groupBy(F.col(label).alias("_label")).agg(
+        F.percentile_approx("_hash", F.lit(test_share), F.lit(100_000)).alias("_cut"))
+    return (hashed.join(cuts, F.col(label).eqNullSafe(F.col("_label")), "left")
+            .withColumn("split", F.when(F.col("_hash") <= F.col("_cut"), "test").otherwise("train"))
+            .drop("_hash", "_label", "_cut"))
 
 
 def _vectors(df: DataFrame, features) -> DataFrame:
@@ -364,7 +367,7 @@ def train_churn(churn: DataFrame, out: str) -> DataFrame:
     """Fit the kept and the leaky churn models on 75% of customers, save the
     kept model, write and return both models' test metrics."""
     spark = churn.sparkSession
-    split = hash_split(churn, "customer_key", 0.25).checkpoint()
+    split = stratified_split(churn, "customer_key", "churned", 0.25).checkpoint()
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
     rows = []
     for name, feats in (("kept", CHURN_KEPT), ("leaky", CHURN_LEAKY)):
@@ -390,7 +393,7 @@ def train_stockout(stock: DataFrame, out: str) -> DataFrame:
     """Fit the stockout classifier on 70% of products (none with one label
     class), save it, write and return its test metrics."""
     spark = stock.sparkSession
-    split = hash_split(stock, "product_key", 0.30).checkpoint()
+    split = stratified_split(stock, "product_key", "high_risk", 0.30).checkpoint()
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
     n_test = test.count()
     if _one_class(split, "high_risk") or _one_class(train, "high_risk"):

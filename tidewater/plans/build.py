@@ -1,7 +1,7 @@
 """Composed jobs: build the warehouse, publish the KPI dictionary.
 
 ``warehouse_build`` lands the raw files, cleans every table, checks the
-cleaned tables against their contracts and the validation gate, writes the
+raw tables against their contracts and the validation gate, writes the
 describing reports, and publishes the tables only when the gate passes.  A
 rerun over unchanged input skips every landed file and every published table.
 """
@@ -31,10 +31,10 @@ def warehouse_build(spark: SparkSession, root: str, work: str, warehouse: str, l
         cleaned.write.mode("errorifexists").parquet(f"{cleaned_root}/{name}.parquet")
         stats.append((name, int(seen_in.get["n"]), int(seen_out.get["n"]), len(df.columns)))
     clean = Tables(spark, cleaned_root)
-    contracts = quality.contract_report(clean)
+    contracts = quality.contract_report(raw)
     contracts.write.mode("errorifexists").parquet(f"{work}/reports/contracts")
     contracts = spark.read.parquet(f"{work}/reports/contracts")
-    gate = quality.validation_gate(clean, contracts)
+    gate = quality.validation_gate(raw, contracts)
     gate.write.mode("errorifexists").parquet(f"{work}/reports/validation")
     gate_passed = bool(spark.read.parquet(f"{work}/reports/validation").agg(F.bool_and("gate_passed")).first()[0])
     quality.table_catalog(clean, tables).write.mode("errorifexists").parquet(f"{work}/reports/catalog")

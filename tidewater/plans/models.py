@@ -65,7 +65,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def score_rows(spark: SparkSession, root: str, run_dir: str) -> DataFrame:
     """Score the current feature rows with the models saved under ``run_dir``:
-    one row per input row and model (model, row_id, score)."""
+    one row per input row and model (model, row_id, score).  A model that the
+    run did not save, for want of two classes, has one row without a score."""
     t = Tables(spark, root)
     out = []
     demand_path = f"{run_dir}/demand/model"
@@ -103,8 +104,10 @@ def score_rows(spark: SparkSession, root: str, run_dir: str) -> DataFrame:
                                           risk.STOCKOUT_FEATURES)
         out.append(scored.select(F.lit("stockout").alias("model"), F.col("product_key").cast("string").alias("row_id"),
                                  F.col("probability").alias("score")))
-    result = out[0]
-    for df in out[1:]:
+    saved = {"demand": demand_path, "anomaly": forest_path, "churn": churn_path, "stockout": stock_path}
+    missing = [(name, None, None) for name, path in saved.items() if not _exists(spark, path)]
+    result = spark.createDataFrame(missing, "model string, row_id string, score double")
+    for df in out:
         result = result.unionByName(df)
     return result
 
@@ -128,27 +131,28 @@ def feature_importance(spark: SparkSession, run_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def _runs(spark: SparkSession) -> str:
-    return job_dir(spark, "model_runs")
+def _runs(spark: SparkSession, root: str) -> str:
+    """The folder of the runs trained on the tables under ``root``, and on no others."""
+    return job_dir(spark, f"model_runs/{uuid.uuid5(uuid.NAMESPACE_URL, root.rstrip('/')).hex}")
 
 
-def _new_run(spark: SparkSession) -> str:
-    return os.path.join(_runs(spark), f"run-{uuid.uuid4().hex[:12]}")
+def _new_run(spark: SparkSession, root: str) -> str:
+    return os.path.join(_runs(spark, root), f"run-{uuid.uuid4().hex[:12]}")
 
 
 def latest_run(spark: SparkSession, root: str) -> str:
     """The folder of the newest recorded training run, training one first
-    when none has been recorded in this work folder."""
-    entry = store.latest_entry(spark, _runs(spark), "run_report")
+    when none has been recorded for these tables."""
+    entry = store.latest_entry(spark, _runs(spark, root), "run_report")
     if entry is None:
-        run = _new_run(spark)
+        run = _new_run(spark, root)
         refresh_models(spark, root, run)
         return run
-    return os.path.join(_runs(spark), entry["run"])
+    return os.path.join(_runs(spark, root), entry["run"])
 
 
 def model_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    return refresh_models(spark, root, _new_run(spark))
+    return refresh_models(spark, root, _new_run(spark, root))
 
 
 def batch_scoring_job(spark: SparkSession, root: str) -> DataFrame:

@@ -18,12 +18,11 @@ _WORK_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "tidewater",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """A session with adaptive execution on, a 64 MB broadcast ceiling, UTC
     time and the UI off."""
     builder = (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -32,6 +31,8 @@ def build_session(master: str = "local[*]", app: str = "tidewater",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()
@@ -51,6 +52,8 @@ def work_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     sc_dir = spark.sparkContext.getCheckpointDir()
     if not sc_dir:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
         sc_dir = spark.sparkContext.getCheckpointDir()
     return sc_dir.rstrip("/")

@@ -115,7 +115,8 @@ def range_load(orders: DataFrame, start: _dt.datetime = _dt.datetime(2024, 1, 1)
 def fingerprint(df: DataFrame) -> str:
     """Order- and layout-independent content fingerprint that counts repeated
     rows: the row count and two sums of 64-bit row hashes (as decimals)."""
-    cols = [F.col(f"`{c}`") for c in df.columns]
+    # Hashing skips nulls, so each column also tells whether it is null: a value that moves past a null counts.
+    cols = [part for c in df.columns for part in (F.col(f"`{c}`"), F.isnull(F.col(f"`{c}`")))]
     g = df.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("a"),
                F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("b")).first()
     return f"{g['n']}:{g['a'] or 0}:{g['b'] or 0}"
@@ -159,4 +160,4 @@ def range_load_job(spark: SparkSession, root: str) -> DataFrame:
 def incremental_load_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     cleaned = {name: clean_flags(t.raw(name)).dropna(how="all") for name in WAREHOUSE_TABLES}
-    return incremental_load(spark, cleaned, job_dir(spark, "warehouse"))
+    return incremental_load(spark, cleaned, job_dir(spark, "incremental"))

@@ -14,14 +14,12 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tidewater.functions.flags import clean_flags
 from tidewater.operators.kpis import is_late_rev, is_rev
-from tidewater.session import job_dir, ship_package
+from tidewater.session import job_dir
 from tidewater.sources import store
 from tidewater.sources.tables import Tables
 
@@ -96,46 +94,25 @@ UNION ALL SELECT 'ALL', count(*), avg(latency_ms), count(CASE WHEN hit THEN 1 EN
 
 
 def flag_late(batch: DataFrame, prior_max: _dt.datetime | None, late_after: _dt.timedelta = LATE_AFTER) -> DataFrame:
-    """Add ``is_late_arrival``: order time more than ``late_after`` before the
-    greatest order time ingested strictly earlier (earlier batches included).
-
-    A parallel prefix maximum: rows are range-partitioned and sorted by
-    ingestion time (equal times share a partition), each partition's maximum
-    is collected (one value per partition), and each partition then scans its
-    rows starting from the maximum of everything before it."""
-    spark = batch.sparkSession
-    ship_package(spark)
-    ranged = (batch.repartitionByRange("ingested_at").sortWithinPartitions("ingested_at")
-              .withColumn("_p", F.spark_partition_id()))
-    maxima = {r["_p"]: r["m"] for r in ranged.groupBy("_p").agg(F.max("order_ts").alias("m")).collect()}
-    start, running = {}, prior_max
-    for p in sorted(maxima):
-        start[p] = running
-        if maxima[p] is not None and (running is None or maxima[p] > running):
-            running = maxima[p]
-    starts = spark.sparkContext.broadcast(start)
-    schema = StructType(ranged.schema.fields + [StructField("is_late_arrival", BooleanType())])
-
-    def scan(it):
-        before, key, key_max = None, None, None
-        for pdf in it:
-            if pdf.empty:
-                continue
-            p = int(pdf["_p"].iloc[0])
-            if key is None and before is None:
-                before = starts.value.get(p)
-            late = []
-            for ing, ts in zip(pdf["ingested_at"], pdf["order_ts"]):
-                if ing != key:
-                    if key_max is not None and (before is None or key_max > before):
-                        before = key_max
-                    key, key_max = ing, None
-                late.append(bool(before is not None and not pd.isna(ts) and ts < before - late_after))
-                if not pd.isna(ts) and (key_max is None or ts > key_max):
-                    key_max = ts
-            yield pdf.assign(is_late_arrival=late)
-
-    return ranged.mapInPandas(scan, schema).drop("_p")
+    """Add ``newest_order_ts``, the greatest order time ingested strictly earlier
+    (earlier batches included), and ``is_late_arrival``: ordered more than
+    ``late_after`` before that.
+
+    The greatest order time of each ingestion hour is carried forward over the
+    hours, one row each; within an hour a window ends just before the row's own
+    ingestion time.  So no task sorts more than an hour of arrivals."""
+    rows = batch.withColumn("_hour", F.date_trunc("hour", "ingested_at"))
+    before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (rows.groupBy("_hour").agg(F.max("order_ts").alias("_max"))
+             .select("_hour", F.greatest(F.max("_max").over(before), F.lit(prior_max).cast(
+                 batch.schema["order_ts"].dataType)).alias("_earlier")))
+    same_hour = F.expr("""max(order_ts) OVER (PARTITION BY _hour ORDER BY ingested_at
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)""")
+    newest = F.greatest("_earlier", "_newest")
+    return (rows.withColumn("_newest", same_hour).join(hours, "_hour", "left").withColumn("newest_order_ts", newest)
+            .withColumn("is_late_arrival", F.coalesce(F.col("order_ts") < F.col("newest_order_ts") - F.lit(late_after),
+                                                      F.lit(False)))
+            .select(*batch.columns, "newest_order_ts", "is_late_arrival"))
 
 
 COMMITS = "_commits"
@@ -168,8 +145,8 @@ def _process_batch(batch: DataFrame, epoch: int, out: str) -> None:
     tag = f"epoch{epoch:012d}-{uuid.uuid4().hex[:8]}"
     flagged.write.mode("errorifexists").parquet(f"{out}/rows/{tag}")
     written = spark.read.parquet(f"{out}/rows/{tag}")
-    written.filter("is_late_arrival").drop("is_late_arrival").write.mode("errorifexists").parquet(f"{out}/late/{tag}")
-    written.filter(~F.col("is_late_arrival")).drop("is_late_arrival").withColumn(
+    written.filter("is_late_arrival").drop("is_late_arrival").withColumn("batch_id", F.lit(epoch).cast("long")).write.mode("errorifexists").parquet(f"{out}/late/{tag}")
+    written.filter(~F.col("is_late_arrival")).drop("is_late_arrival", "newest_order_ts").withColumn(
         "week_start", F.date_trunc("week", "order_ts").cast("date")).write.mode("errorifexists").parquet(
         f"{out}/accepted/{tag}")
     batch_max = written.agg(F.max("order_ts")).first()[0]
@@ -306,3 +283,13 @@ def stream_service_alerts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def order_line_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     return order_line_dedup_stream(spark, root, job_dir(spark, "order_line_dedup", fresh=True))
+
+
+def late_arrival_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """The lines that the alert stream set aside, with the batch and the newest order known before each."""
+    out = job_dir(spark, "service_alert_stream", fresh=True)
+    run_service_alert_stream(spark, root, out)
+    return clean_flags(late_arrivals(spark, out)).select(
+        "batch_id", "order_line_key", "order_id", "order_ts", "ingested_at", "newest_order_ts",
+        F.date_trunc("week", "order_ts").cast("date").alias("week_start"),
+        F.when(is_rev(), F.coalesce("net_sales", F.lit(0.0))).otherwise(F.lit(0.0)).alias("revenue"))
