@@ -25,11 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidewater.llm.words import each_text, groups, spaced_words, utf8
-from tidewater.session import ship_package
+from tidewater.llm.words import each_text, groups, ready_workers, spaced_words, utf8
 
 #: Encoded words that a task keeps at a time; beyond that it starts anew.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
 #: Text whose words are encoded together; the more, the more prefixes they share.
 GROUP_BYTES = 4_000_000
 #: What the library would neither compose nor treat as white space: cut here, without asking it.
@@ -55,7 +54,7 @@ class PrefixEncoder:
     def adjacent(self, left: str, right: str) -> bool:
         """Whether encoding ``left + right`` leaves the two tokens as they are."""
         if (found := self.known.get((left, right))) is None:
-            if len(self.known) > 1_000_000:
+            if len(self.known) > 300_000:
                 self.known.clear()
             found = self.known[left, right] = self._border_holds(left, right, (len(self.rank), 0))
         return found
@@ -170,21 +169,23 @@ def encoded(spark: SparkSession, text: Column | str, tokenizer: str) -> Column:
     tokens are not added, but those that a text spells out are recognised.  A null text is
     like an empty one: no tokens, and an empty string for both texts.
     """
-    ship_package(spark)
+    ready_workers(spark)
     with open(tokenizer, encoding="utf-8") as file:  # one file of a few MB, whatever the corpus
         rules = spark.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _pieces(rules.value)
         for batch in batches:
-            n_tokens, ids, decoded = [], [], []
-            for texts in groups(each_text(batch), GROUP_BYTES):
+            for texts in groups(each_text(batch), GROUP_BYTES):  # ids are longer than texts, so each group goes at once
+                n_tokens, ids, decoded = [], [], []
                 for found in pieces.encode(texts):
                     n_tokens.append(sum([n for n, _, _ in found]))
                     ids.append(" ".join([i for _, i, _ in found]))
                     decoded.append(" ".join([d for _, _, d in found]))
-            yield pa.StructArray.from_arrays([pa.array(n_tokens, pa.int64()), pa.array(ids, pa.string()),
-                                              pa.array(decoded, pa.string())], ["n_tokens", "ids", "decoded"])
+                yield pa.StructArray.from_arrays([pa.array(n_tokens, pa.int64()), pa.array(ids, pa.string()),
+                                                  pa.array(decoded, pa.string())], ["n_tokens", "ids", "decoded"])
+        pieces.kept.clear()  # the worker lives on, for tasks that need its memory
+        pieces.encoder.known.clear()
 
     encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(encode, "n_tokens long, ids string, decoded string")(utf8(text))

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import ship_package, work_dir
+from tidewater.llm.words import ready_workers
+from tidewater.session import work_dir
 
 START, BREAK, END = "<|start|>", "\n", "<|end|>\n"
 #: Control strings of this and other common templates, with the backslashes that escape them.
@@ -122,7 +123,7 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 
 def read_back(spark: SparkSession, formatted: DataFrame) -> DataFrame:
     """What formatted conversations say: turns, text to learn, and their digests."""
-    ship_package(spark)
+    ready_workers(spark)
     kind = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
     def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

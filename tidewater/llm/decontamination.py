@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tidewater.llm.words import each_text, plain_words, utf8
-from tidewater.session import ship_package
+from tidewater.llm.words import each_text, plain_words, ready_workers, utf8
 
 #: Consecutive words that count as contamination; a shorter item counts as a whole.
 WINDOW = 10
@@ -101,7 +100,7 @@ def benchmark_matches(spark: SparkSession, text: Column | str, benchmark: DataFr
     ``text``.  Null and empty texts and items have no words and match nothing; an item
     without an id hits words and is listed under a null id; repeated items count once.
     """
-    ship_package(spark)
+    ready_workers(spark)
     item_type = benchmark.schema["item_id"].dataType
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("n_words", T.LongType())])
     found = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("spans", T.ArrayType(span)),

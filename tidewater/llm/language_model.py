@@ -22,8 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidewater.llm.words import LOWER, each_text, in_fold, spaced_words, utf8
-from tidewater.session import ship_package
+from tidewater.llm.words import LOWER, each_text, in_fold, ready_workers, spaced_words, utf8
 
 #: Texts that are read together.
 SHARD_BYTES = 8_000_000
@@ -70,7 +69,7 @@ def language_model_scores(spark: SparkSession, docs: DataFrame, held_out: Column
     single words with one added to each count, and ``score`` by the automaton.  Null texts are
     empty and consist of their end.  Repeated rows count and are scored each.
     """
-    ship_package(spark)
+    ready_workers(spark)
     docs = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), utf8("text").alias("text"))
     shards = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
     docs = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards))).repartition("shard")

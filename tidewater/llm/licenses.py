@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tidewater.llm.words import each_text, plain_words, utf8
-from tidewater.session import ship_package
+from tidewater.llm.words import each_text, plain_words, ready_workers, utf8
 
 #: Phrases that must stand word for word, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -98,7 +97,7 @@ def license_matches(spark: SparkSession, text: Column | str, phrases: dict[str,
     it is to the wording (1 is exact) and whether it is one of the exact phrases.  Texts are
     compared as lower-cased words with one space between.  A null or empty text has no matches.
     """
-    ship_package(spark)
+    ready_workers(spark)
     rules = (PHRASES if phrases is None else phrases, NOTICES if notices is None else notices, chars_per_edit)
     arrow = to_arrow_type(FOUND)
 

@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import each_text, in_fold, spaced_words, utf8
-from tidewater.session import ship_package
+from tidewater.llm.words import each_text, in_fold, ready_workers, spaced_words, utf8
 
 #: Labelled documents that the classifier is fitted on, at most.  Their features go to the driver.
 MAX_LABELLED = 6000
@@ -101,7 +100,7 @@ def fit_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame,
     Rows without id or label are left out, and of several labels of a document the lowest
     counts.  Without any labelled document every score is 0.5.
     """
-    ship_package(spark)
+    ready_workers(spark)
     chosen = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~in_fold("doc_id", 5, 0))
               .groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
@@ -124,7 +123,7 @@ def fit_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame,
 
 def quality_score(spark: SparkSession, text: Column | str, machine: FactorisationMachine) -> Column:
     """Probability that a text is good.  Null counts as an empty text, which gets a score too."""
-    ship_package(spark)
+    ready_workers(spark)
     fitted = spark.sparkContext.broadcast(machine)  # a table of fixed size
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

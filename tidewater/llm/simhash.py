@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidewater.llm.words import LOWER, each_text, spaced_words, utf8
-from tidewater.session import ship_package, work_dir
+from tidewater.llm.words import LOWER, each_text, ready_workers, spaced_words, utf8
+from tidewater.session import work_dir
 
 SHINGLE, MAX_BITS, HASH_SEED = 3, 3, 42
 HALF = 31
@@ -47,7 +47,7 @@ def fingerprint_of(text: bytes, shingle: int = SHINGLE) -> int:
 
 def fingerprint(spark: SparkSession, text: Column | str, shingle: int = SHINGLE) -> Column:
     """The SimHash of each text as a 64-bit number."""
-    ship_package(spark)
+    ready_workers(spark)
 
     def hashed(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint_of(text, shingle) for text in each_text(texts)], pa.int64())

@@ -21,12 +21,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import each_text, spaced_words, utf8
-from tidewater.session import ship_package
+from tidewater.llm.words import each_text, ready_workers, spaced_words, utf8
 
 WINDOW, RUN = 50, 8
 #: Text that is packed together, and text whose windows share a bucket.
-PACKED_BYTES, BUCKET_BYTES = 12_000_000, 8_000_000
+PACKED_BYTES, BUCKET_BYTES = 6_000_000, 6_000_000
 #: Windows that are sorted at a time; the strings of a very common minimiser take several turns.
 SORTED_WINDOWS = 400_000
 
@@ -143,7 +142,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, window: int = WINDOW
     all of them were before anything is removed.  Documents without an id neither lose words nor
     take them from others.  Rows with the same id are one document in several versions.
     """
-    ship_package(spark)
+    ready_workers(spark)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"),
                                                    utf8("text").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tidewater.llm.words import each_text, utf8
-from tidewater.session import ship_package
+from tidewater.llm.words import each_text, ready_workers, utf8
 
 BLANK = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -92,7 +91,7 @@ def load_vocabulary(path: str) -> list[tuple[str, float]]:
 
 def token_count(spark: SparkSession, text: Column | str, vocabulary: list[tuple[str, float]]) -> Column:
     """The number of tokens of each text under ``vocabulary``; 0 for a null or empty text."""
-    ship_package(spark)
+    ready_workers(spark)
     pieces = spark.sparkContext.broadcast(vocabulary)  # a tokenizer's vocabulary, whatever the corpus
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -9,14 +9,25 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import ship_package
+
+#: Text that goes to a Python worker at once.  Texts differ too much in length for a number of rows.
+BATCH_BYTES = 8_000_000
+
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Lower-cases A-Z and blanks every ASCII character that is neither a digit nor a letter.
 LETTERS = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in LOWER)
 
 
+def ready_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and send them batches of bounded size."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def plain_words(text: bytes) -> list[bytes]:
     """Lower-cased runs of digits, ASCII letters and characters outside ASCII."""
     return text.translate(LETTERS).split()
