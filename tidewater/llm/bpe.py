@@ -30,7 +30,7 @@ from tidewater.llm.words import each_text, groups, ready_workers, spaced_words,
 #: Encoded words that a task keeps at a time; beyond that it starts anew.
 KEPT_WORDS = 200_000
 #: Text whose words are encoded together; the more, the more prefixes they share.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 8_000_000
 #: What the library would neither compose nor treat as white space: cut here, without asking it.
 _PLAIN = regex.compile(r"[!-~¡-ÿ]+")
 
