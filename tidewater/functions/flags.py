@@ -11,13 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The indicator columns that occur in the raw extracts.
-KNOWN_FLAGS = (
-    "is_canceled", "is_fraud", "is_revenue", "is_late", "is_on_time", "is_otif",
-    "is_perfect_order", "is_advance", "is_in_full", "is_canceled_ship",
-    "is_on_time_receipt", "stockout_flag", "preferred_flag",
-)
-
 
 def is_flag_name(name: str) -> bool:
     """A column is a flag when it is named ``is_*`` or ``*_flag``."""

@@ -3,7 +3,8 @@
 ``warehouse_build`` lands the raw files, cleans every table, checks the
 raw tables against their contracts and the validation gate, writes the
 describing reports, and publishes the tables only when the gate passes.  A
-rerun over unchanged input skips every landed file and every published table.
+rerun over unchanged input copies no file and writes no cleaned or published
+table again.
 """
 
 from __future__ import annotations
@@ -13,24 +14,27 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.flags import clean_flags
 from tidewater.operators import kpis, quality
 from tidewater.session import job_dir
-from tidewater.sources import ingest
+from tidewater.sources import ingest, store
 from tidewater.sources.tables import WAREHOUSE_TABLES, Tables
 
 
-def warehouse_build(spark: SparkSession, root: str, work: str, warehouse: str, landing: str,
+def warehouse_build(spark: SparkSession, root: str, work: str, cleaned_store: str, warehouse: str, landing: str,
                     tables=WAREHOUSE_TABLES) -> DataFrame:
     ingest.landing_manifest(spark, root, landing)
     raw = Tables(spark, root)
-    cleaned_root = f"{work}/cleaned"
-    stats = []
+    stats, cleaned = [], {}
     for name in tables:
         df = raw.raw(name)
-        cleaned, seen_in, seen_out = ingest.clean_table(df)
-        cleaned.write.mode("errorifexists").parquet(f"{cleaned_root}/{name}.parquet")
-        stats.append((name, int(seen_in.get["n"]), int(seen_out.get["n"]), len(df.columns)))
-    clean = Tables(spark, cleaned_root)
+        content = ingest.fingerprint(df)
+        entry = store.latest_entry(spark, cleaned_store, name)
+        if not entry or entry["fingerprint"] != content:
+            entry = store.publish(clean_flags(df).dropna(how="all"), cleaned_store, name, fingerprint=content)
+        cleaned[name] = spark.read.parquet(entry["path"])
+        stats.append((name, int(content.split(":")[0]), cleaned[name].count(), len(df.columns)))
+    clean = Tables(spark, cleaned_store, cleaned)
     contracts = quality.contract_report(raw)
     contracts.write.mode("errorifexists").parquet(f"{work}/reports/contracts")
     contracts = spark.read.parquet(f"{work}/reports/contracts")
@@ -83,8 +87,8 @@ def kpi_publish(t: Tables) -> DataFrame:
 
 
 def warehouse_build_job(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse_build(spark, root, job_dir(spark, "build", fresh=True), job_dir(spark, "warehouse"),
-                           job_dir(spark, "landing"))
+    return warehouse_build(spark, root, job_dir(spark, "build", fresh=True), job_dir(spark, "cleaned_tables"),
+                           job_dir(spark, "warehouse"), job_dir(spark, "landing"))
 
 
 def kpi_publish_job(spark: SparkSession, root: str) -> DataFrame:

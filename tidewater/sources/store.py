@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import job_dir
+
 LOG = "_log"
 
 
@@ -54,3 +56,10 @@ def publish(df: DataFrame, base: str, name: str, **meta) -> dict:
 def read_current(spark: SparkSession, base: str, name: str) -> DataFrame | None:
     entry = latest_entry(spark, base, name)
     return spark.read.parquet(entry["path"]) if entry else None
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a report to a new folder under the session's work folder and read it back."""
+    path = job_dir(df.sparkSession, f"reports/{name}", fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -23,13 +23,13 @@ def table_path(root: str, name: str) -> str:
 
 
 class Tables:
-    """Named tables under one folder, read on demand and shared within a job."""
+    """Named tables under one folder, read on demand and shared within a job; ``frames`` are taken as they are."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
         ship_package(spark)
-        self._raw: dict[str, DataFrame] = {}
+        self._raw = dict(frames or {})
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)

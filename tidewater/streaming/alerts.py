@@ -200,7 +200,7 @@ def late_arrivals(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- current order lines
 
 
-def _latest_per_line(df: DataFrame) -> DataFrame:
+def latest_per_line(df: DataFrame) -> DataFrame:
     """One row per order line: the greatest ``ingested_at`` wins; ``versions``
     adds up the rows seen.  Partial results combine the same way, so the
     answer does not depend on how the input was batched."""
@@ -216,9 +216,9 @@ def _upsert_batch(batch: DataFrame, epoch: int, target: str) -> None:
     entry = store.latest_entry(spark, target, "order_lines")
     if entry and int(entry["epoch"]) >= epoch:
         return
-    incoming = _latest_per_line(batch)
+    incoming = latest_per_line(batch)
     if entry:
-        incoming = _latest_per_line(spark.read.parquet(entry["path"]).unionByName(incoming))
+        incoming = latest_per_line(spark.read.parquet(entry["path"]).unionByName(incoming))
     store.publish(incoming, target, "order_lines", epoch=epoch)
 
 
