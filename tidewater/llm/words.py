@@ -17,14 +17,20 @@ from tidewater.session import ship_package
 #: Text that goes to a Python worker at once.  Texts differ too much in length for a number of rows.
 BATCH_BYTES = 8_000_000
 
+#: Makes Python workers hand freed memory back, instead of keeping the most that any task needed.
+MEMORY = {"ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_ARENA_MAX": "1", "MALLOC_MMAP_THRESHOLD_": "131072",
+          "MALLOC_TRIM_THRESHOLD_": "131072"}
+
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Lower-cases A-Z and blanks every ASCII character that is neither a digit nor a letter.
 LETTERS = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in LOWER)
 
 
 def ready_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package, and send them batches of bounded size."""
+    """Let Python workers import this package, send them batches of bounded size, and have them free memory."""
     ship_package(spark)
+    for name, value in MEMORY.items():
+        spark.sparkContext.environment.setdefault(name, value)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
