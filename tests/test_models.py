@@ -58,6 +58,12 @@ def test_forecast_metrics_lag1_row(spark):
     assert got["gbt"]["lift"] == pytest.approx(100 * (1 - 1.0 / (4 / 3)))
 
 
+def test_no_lift_over_a_perfect_baseline(spark):
+    rows = [("lag1", 4, 4.0), ("gbt", 4, 5.0)]  # made up for the test
+    df = spark.createDataFrame(rows, "model string, units long, prediction double")
+    assert {r["model"]: r["lift"] for r in forecast.forecast_metrics(df).collect()} == {"lag1": None, "gbt": None}
+
+
 def _brute_psi(ref, cur):
     ref, cur = np.asarray(ref, float), np.asarray(cur, float)
     cuts = np.unique(np.quantile(ref, np.linspace(0, 1, 11)))

@@ -91,7 +91,7 @@ def lag1_predictions(holdout: DataFrame) -> DataFrame:
 
 def forecast_metrics(predictions: DataFrame) -> DataFrame:
     """Per model: n, MAE, RMSE, MAPE (units floored at 1), WAPE, the lag-1
-    baseline's MAE and the lift over it in percent."""
+    baseline's MAE and the lift over it in percent, null over a baseline without errors."""
     e = F.col("prediction") - F.col("units")
     g = predictions.groupBy("model").agg(
         F.count("*").alias("n"), F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"),
@@ -103,7 +103,7 @@ def forecast_metrics(predictions: DataFrame) -> DataFrame:
     return g.select("model", "n", "mae", "rmse", "mape",
                     F.when(F.col("_units") != 0, F.col("_abs") * 100.0 / F.col("_units")).alias("wape"),
                     lag1.alias("lag1_mae"),
-                    (100.0 * (1.0 - F.col("mae") / lag1)).alias("lift"))
+                    (100.0 * (1.0 - F.try_divide("mae", lag1))).alias("lift"))
 
 
 _FEATURE_CTES = CLEAN + f"""

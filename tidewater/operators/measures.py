@@ -31,10 +31,6 @@ def _capped(value: Column, most: float) -> Column:
     return F.when(value.isNotNull(), F.least(value, F.lit(most)))
 
 
-def _month(key: str = "order_date_key") -> Column:
-    return key_month(key).alias("month")
-
-
 def full_outer(frames: list[DataFrame], key: str | list[str]) -> DataFrame:
     """Combine per-group aggregates that may each miss some groups."""
     keys = [key] if isinstance(key, str) else key

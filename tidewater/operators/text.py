@@ -104,11 +104,6 @@ def hash_embedding(chunks: DataFrame, cases: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- search
 
 
-def _questions(cases: DataFrame) -> DataFrame:
-    return by_size(cases.select("case_id", token_set(F.col("question")).alias("q_tokens"),
-                                hash_vector(F.col("question")).alias("q_vec")))
-
-
 def _chunk_features(chunks: DataFrame) -> DataFrame:
     return chunks.select("chunk_id", "doc_id", "section", "title", "text", token_set(F.col("text")).alias("c_tokens"),
                          token_set(F.split("text", "\n", 2)[0]).alias("h_tokens"), hash_vector(F.col("text")).alias("c_vec"))
