@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tidewater.llm.fingerprints import digest, likeness, spots
+from tidewater.llm.fingerprints import digest, likeness, signatures, spots
 
 
 def by_hand(text, anchors, chain):
@@ -38,3 +38,23 @@ def test_odd_texts_have_fingerprints(spark):
     found = [r[0] for r in frame.select(digest(spots(F.col("text")))).collect()]
     assert found[0] == found[1] != found[2] and found[3] == found[4] != found[5]
     assert frame.limit(0).select(spots(F.col("text"))).count() == 0
+
+
+def test_edited_texts_with_few_common_words_stay_alike(spark):
+    table = "\n".join(f"row{k} | item{k} | {k * 37}" for k in range(40))
+    prose = "The lamp was on the table and a man sat by the door, for it had begun to rain in the town. " * 3
+    polish = "Wczoraj wieczorem padał deszcz, dlatego zostaliśmy w domu i czytaliśmy stare książki."
+    pairs = [(table, table.replace("item7 ", "thing ")), (table, table[:len(table) * 2 // 3] + prose),
+             (polish, polish.replace("stare", "nowe")), ("Red lamp", "Red lamps"), ("to be or not", "to be or else")]
+    frame = spark.createDataFrame(pairs, "a string, b string")
+    found = frame.select(likeness(signatures(F.col("a")), signatures(F.col("b")))).collect()
+    assert all(0 < row[0] < 1 for row in found), found
+
+
+def test_signatures_of_texts_with_enough_common_words_are_their_spots(spark):
+    prose = "The lamp was on the table and a man sat by the door, for it had begun to rain in the town. " * 3
+    row = spark.createDataFrame([(prose + "home | news | sport",)], "text string").select(
+        signatures(F.col("text")), spots(F.col("text"))).first()
+    assert row[0] == row[1]
+    odd = spark.createDataFrame([(None,), ("",), ("?",), ("!",)], "text string").select(signatures(F.col("text"))).collect()
+    assert odd[0] == odd[1] and len({tuple(r[0]) for r in odd}) == 3 and all(len(r[0]) == 1 for r in odd)

@@ -2,8 +2,10 @@
 
 Common words mark the running text of a page.  The first content words after each of them form
 a chain, a spot signature, and the set of a text's chains is its fingerprint: it survives edits
-elsewhere in the text, and menus or lists without common words add nothing to it.  Two sets are
-alike by their Jaccard index, and sets whose sizes alone keep them apart are not compared.
+elsewhere in the text, and menus or lists without common words add nothing to it.  A text that has
+few common words altogether, such as a table or one in another language, has a chain at every
+content word instead.  Two sets are alike by their Jaccard index, and sets whose sizes alone keep
+them apart are not compared.
 """
 
 from __future__ import annotations
@@ -21,6 +23,23 @@ als auch auf aus bei das dem den der des die ein eine einen er für im ist mit n
 """.split()
 #: Content words in a chain.
 CHAIN = 2
+#: A text with more content words than this for each spot signature has a chain at every one of them.
+SPARSE = 5
+#: A text with at most so many content words is also known by its single words.
+SHORT = 8
+
+
+def _marked(text: Column, anchors: list[str] | None) -> Column:
+    """The words of a text, each after a blank, with a # in place of the anchors before a word."""
+    common = "|".join(sorted(set(anchors or ANCHORS), key=lambda word: (-len(word), word)))
+    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    return F.regexp_replace(words, rf"(?> (?:{common})(?= ))+ ", " #")
+
+
+def _chains(marked: Column, start: str, chain: int) -> Column:
+    """The hashed chains that follow each ``start``."""
+    found = F.regexp_extract_all(marked, F.lit(rf"{start}(?=([^ ]+(?: [^ ]+){{{chain - 1}}}))"), F.lit(1))
+    return F.transform(found, lambda words: F.xxhash64(F.translate(words, "#", "")))
 
 
 def spots(text: Column, anchors: list[str] | None = None, chain: int = CHAIN) -> Column:
@@ -29,15 +48,39 @@ def spots(text: Column, anchors: list[str] | None = None, chain: int = CHAIN) ->
     A chain is the ``chain`` content words that follow an anchor, whatever anchors stand between
     them.  A text without any, null included, has one signature: the hash of all its characters.
     """
-    common = "|".join(sorted(set(anchors or ANCHORS), key=lambda word: (-len(word), word)))
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.regexp_replace(words, rf"(?> (?:{common})(?= ))+ ", " #")
-    chains = F.regexp_extract_all(marked, F.lit(rf"#(?=([^ ]+(?: [^ ]+){{{chain - 1}}}))"), F.lit(1))
-    hashed = F.transform(chains, lambda found: F.xxhash64(F.translate(found, "#", "")))
+    hashed = _chains(_marked(text, anchors), "#", chain)
     return F.when(F.size(hashed) > 0, F.array_sort(F.array_distinct(hashed))).otherwise(
         F.array(F.xxhash64(F.coalesce(text, F.lit("")))))
 
 
+def signatures(text: Column, anchors: list[str] | None = None, chain: int = CHAIN) -> Column:
+    """The spot signatures of a text, or where they are few, the chains at all its content words.
+
+    The latter include the former, so that a text with few stays like one with enough.  Short
+    texts add their single words, common ones too.  A text without words has one signature.
+    """
+    text = F.coalesce(text, F.lit(""))
+
+    def every(marked: Column) -> Column:
+        return _chains(F.regexp_replace(F.translate(marked, "#", ""), " +", " "), " ", chain)
+
+    def single() -> Column:
+        words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+        return F.when(F.size(words) > 0, F.transform(words, lambda word: F.xxhash64(word))).otherwise(
+            F.array(F.xxhash64(text)))
+
+    def chosen(found: Column) -> Column:
+        marked, spotted = found["marked"], found["spotted"]
+        n_words = F.length(marked) - F.length(F.translate(marked, " ", "")) - 1
+        return (F.when(n_words <= SHORT, F.concat(every(marked), single()))
+                .when(n_words > SPARSE * F.size(F.array_distinct(spotted)), every(marked)).otherwise(spotted))
+
+    # Each transform of a one-element array names a value, which is then worked out once.
+    found = F.transform(F.array(_marked(text, anchors)), lambda marked: F.struct(
+        marked.alias("marked"), _chains(marked, "#", chain).alias("spotted")))
+    return F.array_sort(F.array_distinct(F.transform(found, chosen)[0]))
+
+
 def digest(spots_: Column) -> Column:
     """A short name for a set of signatures: equal sets have equal names."""
     return F.md5(F.array_join(spots_.cast("array<string>"), " "))
