@@ -279,63 +279,77 @@ def answer_eval(hits: DataFrame, cases: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- exact dense top-k
 
-# Largest query block broadcast at once: rows x dim x 4 bytes stays under this.
-MAX_BLOCK_BYTES = 64 * 1024 * 1024
+# Vectors in a tile; the products of two tiles are held at once (8 MB).
+TILE_ROWS = 1024
+# Corpus tiles that one task goes through for each query tile.
+TILES_PER_TASK = 64
+# Tiles go to a Python worker in batches of about this size.
+TILE_BATCH_BYTES = 8_000_000
 
 
-def dense_topk(vectors: DataFrame, k: int = TOP_K, id_col: str = "vec_id", vec_col: str = "embedding") -> DataFrame:
+def dense_topk(vectors: DataFrame, k: int = TOP_K, id_col: str = "vec_id", vec_col: str = "embedding",
+               tile_rows: int = TILE_ROWS) -> DataFrame:
     """Exact cosine top-k of every vector against the whole table (itself included).
 
-    Queries are broadcast in blocks of bounded byte size; each corpus
-    partition multiplies its vectors with the block in NumPy and emits only
-    its local top-k per query, so pairs are never materialised.  A final
-    per-query top-k over the partition candidates (at most k per partition)
+    The vectors are packed into tiles, and Spark joins every query tile with all corpus tiles.
+    A task multiplies one pair of tiles at a time and keeps the best k of each query so far, so
+    neither the driver nor a task holds the table.  A final top-k over what the tasks found
     gives the exact answer; ties go to the smaller id.
     """
     import numpy as np
-    import pandas as pd
+    import pyarrow as pa
 
     spark = vectors.sparkSession
     valid = vectors.filter(F.col(vec_col).isNotNull() & (F.size(vec_col) > 0)).select(
-        F.col(id_col).alias("id"), F.col(vec_col).alias("v"))
-    dim = valid.select(F.max(F.size("v"))).first()[0]
-    if dim is None:
-        return spark.createDataFrame([], "query_id long, rank int, match_id long, cosine double")
-    rows_per_block = max(1, MAX_BLOCK_BYTES // (4 * dim + 8))
-    n = valid.count()
-    parts = []
-    n_blocks = int((n + rows_per_block - 1) // rows_per_block)
-    if n_blocks > 1:
-        # Hash-partitioned blocks, written once so every block reads the same rows.
-        work_dir(spark)
-        blocks = valid.repartition(n_blocks, "id").withColumn("_b", F.spark_partition_id()).checkpoint()
-    else:
-        blocks = valid.withColumn("_b", F.lit(0))
-    for b in range(n_blocks):
-        block = blocks.filter(F.col("_b") == b).select("id", "v").toPandas()
-        q_ids = block["id"].to_numpy(dtype="int64")
-        q = np.vstack(block["v"].map(lambda a: np.asarray(a, dtype="float64")).to_list())
-        q = q / (np.linalg.norm(q, axis=1, keepdims=True) + NORM_EPS)
-        bq = spark.sparkContext.broadcast((q_ids, q))
-
-        def local_topk(it, bq=bq):
-            qi, qm = bq.value
-            for pdf in it:
-                if pdf.empty:
-                    continue
-                ids = pdf["id"].to_numpy(dtype="int64")
-                m = np.vstack(pdf["v"].map(lambda a: np.asarray(a, dtype="float64")).to_list())
-                m = m / (np.linalg.norm(m, axis=1, keepdims=True) + NORM_EPS)
-                sims = qm @ m.T
-                kk = min(k, len(ids))
-                order = np.lexsort((np.broadcast_to(ids, sims.shape), -sims), axis=1)[:, :kk]
-                yield pd.DataFrame({"query_id": np.repeat(qi, kk), "match_id": ids[order].ravel(),
-                                    "cosine": np.take_along_axis(sims, order, axis=1).ravel()})
-
-        parts.append(valid.mapInPandas(local_topk, "query_id long, match_id long, cosine double"))
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
+        F.col(id_col).cast("long").alias("id"), F.col(vec_col).alias("v"))
+    n_tiles = max(1, -(-valid.count() // tile_rows))
+    work_dir(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(TILE_BATCH_BYTES))
+    # Written once, because every query tile reads them all.
+    tiles = (valid.withColumn("tile", F.pmod(F.xxhash64("id"), F.lit(n_tiles))).repartition(n_tiles, "tile")
+             .groupBy("tile").agg(F.sort_array(F.collect_list(F.struct("id", "v"))).alias("rows")).checkpoint())
+    corpus = tiles.coalesce(-(-n_tiles // TILES_PER_TASK)).select(F.col("rows").alias("corpus"))
+
+    def unpacked(rows):
+        ids, v = rows.field("id").to_numpy(), rows.field("v").flatten()
+        m = v.to_numpy(zero_copy_only=False).astype("float64").reshape(len(ids), -1)
+        return ids, m / (np.linalg.norm(m, axis=1, keepdims=True) + NORM_EPS)
+
+    def best(ids, sims):
+        """The k highest of each row, by descending cosine and then by id."""
+        found, every = [], np.arange(len(sims))
+        for _ in range(min(k, sims.shape[1])):
+            at = sims.argmax(axis=1)  # the first of equals, and ids ascend
+            found.append((ids[at], sims[every, at]))
+            sims[every, at] = -np.inf
+        return np.stack([f[0] for f in found], axis=1), np.stack([f[1] for f in found], axis=1)
+
+    def merged(a, b):
+        ids, sims = np.concatenate([a[0], b[0]], axis=1), np.concatenate([a[1], b[1]], axis=1)
+        order = np.lexsort((ids, -sims), axis=1)[:, :k]
+        return np.take_along_axis(ids, order, axis=1), np.take_along_axis(sims, order, axis=1)
+
+    def emitted(q_ids, top):
+        return pa.RecordBatch.from_arrays([pa.array(np.repeat(q_ids, top[0].shape[1])), pa.array(top[0].ravel()),
+                                           pa.array(top[1].ravel())], ["query_id", "match_id", "cosine"])
+
+    def local_topk(batches):
+        tile = q_ids = q = top = None
+        for batch in batches:
+            for i in range(batch.num_rows):
+                now = batch.column(0)[i].as_py()
+                if now != tile:
+                    if top is not None:
+                        yield emitted(q_ids, top)
+                    tile, top = now, None
+                    q_ids, q = unpacked(batch.column(1)[i].values)
+                ids, m = unpacked(batch.column(2)[i].values)
+                here = best(ids, q @ m.T)
+                top = here if top is None else merged(top, here)
+        if top is not None:
+            yield emitted(q_ids, top)
+
+    cand = tiles.crossJoin(corpus).mapInArrow(local_topk, "query_id long, match_id long, cosine double")
     order = Window.partitionBy("query_id").orderBy(F.col("cosine").desc(), F.col("match_id").asc())
     return (cand.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
             .select("query_id", "rank", "match_id", "cosine"))
