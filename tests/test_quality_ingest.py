@@ -82,6 +82,30 @@ def test_landing_and_incremental_load_skip_on_rerun(spark, sf_small, tmp_path):
     assert store.read_current(spark, target, "fact_orders").count() == 10
 
 
+def test_landing_copies_files_that_are_too_large_for_one_row(spark, tmp_path):
+    import hashlib
+    import random
+    # Made-up bytes, not real tables; the limits stand for files above 2 GiB that are read in several splits.
+    made = {"a.parquet": random.Random(1).randbytes(300_000) + b"PAR1", "b.parquet": b"\n\r\n11PAR1" * 9_000,
+            "c.parquet": b"", "d.parquet": random.Random(2).randbytes(70_000) + b"\xff\xff"}
+    (tmp_path / "raw").mkdir()
+    for name, data in made.items():
+        (tmp_path / "raw" / name).write_bytes(data)
+    limits = {"spark.sql.sources.binaryFile.maxLength": "1000", "spark.sql.files.maxPartitionBytes": "20000"}
+    before = {key: spark.conf.get(key) for key in limits}
+    try:
+        for key, value in limits.items():
+            spark.conf.set(key, value)
+        rows = {r.name: r for r in ingest.landing_manifest(spark, str(tmp_path / "raw"), str(tmp_path / "to")).collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert rows.keys() == made.keys()
+    for name, data in made.items():
+        assert (rows[name].bytes, rows[name].sha256) == (len(data), hashlib.sha256(data).hexdigest())
+        assert (tmp_path / "to" / "files" / rows[name].sha256 / name).read_bytes() == data
+
+
 def test_fingerprint_counts_repeats(spark):
     a = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
     b = spark.createDataFrame([(1, "x"), (1, "x"), (2, "y")], "k int, v string")

@@ -9,6 +9,9 @@ content fingerprint changed.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import uuid
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,38 +28,109 @@ MANIFEST = "_manifests"
 # ---------------------------------------------------------------- landing
 
 
-def file_digests(spark: SparkSession, root: str, pattern: str = "*.parquet") -> DataFrame:
-    """Name, size and SHA-256 of every file; digests run in the executors, one file per row."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(root)
-    return files.select(F.element_at(F.split("path", "/"), -1).alias("name"), "path",
-                        F.col("length").alias("bytes"), F.sha2("content", 256).alias("sha256"))
+def raw_files(spark: SparkSession, root: str, pattern: str = "*.parquet") -> list[dict]:
+    """Name, path, size and last byte of every file, by name."""
+    folder, files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root), []
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(folder):
+        name, size, last = status.getPath().getName(), status.getLen(), None
+        if not status.isFile() or name[0] in "._" or not fnmatchcase(name, pattern):
+            continue
+        if size:
+            stream = fs.open(status.getPath())
+            stream.seek(size - 1)
+            last = stream.read()
+            stream.close()
+        files.append({"name": name, "path": status.getPath().toString(), "bytes": size, "last": last})
+    return sorted(files, key=lambda f: f["name"])
+
+
+def _pieces(spark: SparkSession, files: list[dict], last: int) -> DataFrame:
+    """The bytes of files that end with the byte ``last``, cut after each such byte, in order and each file in one task.
+
+    Spark's text reader and writer leave bytes as they are, so files of any size and in any
+    store can be read and written in pieces.  ``value`` lacks the byte that ends the piece.
+    """
+    number = F.create_map(*[F.lit(x) for k, f in enumerate(files) for x in (f["name"], k)])
+    return (spark.read.option("lineSep", chr(last)).option("encoding", "ISO-8859-1").text([f["path"] for f in files])
+            .select(number[F.col("_metadata.file_name")].alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                    F.monotonically_increasing_id().alias("piece"), "value")
+            .repartition(len(files), "file").sortWithinPartitions("file", "start", "piece"))
+
+
+def _by_last_byte(files: list[dict]) -> dict[int, list[dict]]:
+    return {last: [f for f in files if f["last"] == last] for last in {f["last"] for f in files if f["bytes"]}}
+
+
+def file_digests(spark: SparkSession, files: list[dict]) -> dict[str, str]:
+    """The SHA-256 of every file by name, worked out in tasks that hold a piece at a time."""
+    import pyarrow as pa
+
+    def hashed(batches):
+        states, sizes = {}, {}
+        for batch in batches:
+            numbers, ends = batch.column(0).to_numpy(), batch.column(1)
+            edges = [0, *((numbers[1:] != numbers[:-1]).nonzero()[0] + 1).tolist(), len(numbers)]
+            for a, b in zip(edges, edges[1:]):
+                if a < b:
+                    state = states.setdefault(int(numbers[a]), hashlib.sha256())
+                    data = b"".join(ends.slice(a, b - a).to_pylist())
+                    state.update(data)
+                    sizes[int(numbers[a])] = sizes.get(int(numbers[a]), 0) + len(data)
+        yield pa.RecordBatch.from_arrays([pa.array(list(states), pa.int32()), pa.array(list(sizes.values()), pa.int64()),
+                                          pa.array([s.hexdigest() for s in states.values()], pa.string())],
+                                         ["file", "bytes", "sha256"])
+
+    digests = {f["name"]: hashlib.sha256().hexdigest() for f in files if not f["bytes"]}
+    for last, group in _by_last_byte(files).items():
+        whole = F.concat(F.col("value").cast("binary"), F.lit(bytearray([last])))
+        for r in _pieces(spark, group, last).select("file", whole.alias("value")).mapInArrow(
+                hashed, "file int, bytes long, sha256 string").collect():
+            if r["bytes"] != group[r["file"]]["bytes"]:
+                raise OSError(f"{group[r['file']]['path']} changed while it was read")
+            digests[group[r["file"]]["name"]] = r["sha256"]
+    return digests
+
+
+def copy_files(spark: SparkSession, files: list[dict], staging: str) -> None:
+    """Copy each file to its ``target``; tasks write the copies under ``staging``, from where they are moved."""
+    conf, path = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for f in files:
+        target = path(f["target"])
+        target.getFileSystem(conf).mkdirs(target.getParent())
+        if not f["bytes"]:
+            target.getFileSystem(conf).create(target, False).close()
+    for last, group in _by_last_byte(files).items():
+        out = f"{staging}/{last}"
+        (_pieces(spark, group, last).select("file", "value").write.partitionBy("file").option("lineSep", chr(last))
+         .option("encoding", "ISO-8859-1").option("compression", "none").option("maxRecordsPerFile", 0).text(out))
+        for k, f in enumerate(group):
+            fs = path(out).getFileSystem(conf)
+            parts = fs.globStatus(path(f"{out}/file={k}/part-*"))
+            if len(parts) != 1 or parts[0].getLen() != f["bytes"] or not fs.rename(parts[0].getPath(), path(f["target"])):
+                raise OSError(f"{f['path']} was not copied whole")
 
 
 def landing_manifest(spark: SparkSession, root: str, landing: str) -> DataFrame:
     """Copy new or changed files into ``landing`` (content-addressed, never
     overwritten) and record the manifest; unchanged files are 'skipped'."""
-    digests = file_digests(spark, root).collect()
+    files = raw_files(spark, root)
+    digests = file_digests(spark, files)
     prev = store.latest_entry(spark, landing, MANIFEST)
     known = {}
     if prev:
         for r in spark.read.parquet(prev["path"]).collect():
             known[r["name"]] = r["sha256"]
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    rows = []
-    for r in sorted(digests, key=lambda x: x["name"]):
-        target = f"{landing}/files/{r['sha256']}/{r['name']}"
+    rows, missing = [], []
+    for f in files:
+        sha256 = digests[f["name"]]
+        target = f"{landing}/files/{sha256}/{f['name']}"
         landed = store.path_exists(spark, target)
-        if known.get(r["name"]) == r["sha256"] and landed:
-            status = "skipped"
-        else:
-            if not landed:
-                src = jvm.org.apache.hadoop.fs.Path(r["path"])
-                dst = jvm.org.apache.hadoop.fs.Path(target)
-                jvm.org.apache.hadoop.fs.FileUtil.copy(src.getFileSystem(conf), src, dst.getFileSystem(conf), dst,
-                                                       False, conf)
-            status = "copied"
-        rows.append((r["name"], int(r["bytes"]), r["sha256"], status))
+        if not landed:
+            missing.append(f | {"target": target})
+        status = "skipped" if landed and known.get(f["name"]) == sha256 else "copied"
+        rows.append((f["name"], int(f["bytes"]), sha256, status))
+    copy_files(spark, missing, f"{landing}/_staging/{uuid.uuid4().hex}")
     manifest = spark.createDataFrame(rows, "name string, bytes long, sha256 string, status string")
     entry = store.publish(manifest.coalesce(1), landing, MANIFEST)
     return spark.read.parquet(entry["path"])
