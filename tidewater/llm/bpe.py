@@ -3,8 +3,8 @@
 In byte-pair encoding, whether two tokens may stand side by side depends on those two
 alone.  So the encoding of a prefix is known from its last token: what stands before that
 token is the encoding of a shorter prefix.  The distinct words of a batch form a trie; it is
-walked depth first, each node keeping only the last token of its prefix, and a word's
-encoding is read back from the nodes above it.  The sorted words stand for the trie: a
+walked depth first, each node keeping only the last token of its prefix (found when a longer
+one first asks for it), and a word's encoding is read back from the nodes above it.  The sorted words stand for the trie: a
 node's children are neighbours there, and the walk goes back up to what a word shares with
 the one before.
 
@@ -18,6 +18,7 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched
 
 import pyarrow as pa
 import regex
@@ -27,10 +28,16 @@ from tokenizers import Tokenizer
 
 from tidewater.llm.words import each_text, groups, ready_workers, spaced_words, utf8
 
-#: Encoded words that a task keeps at a time; beyond that it starts anew.
+#: Encoded words that a task keeps at a time; beyond that it keeps those of the texts at hand.
 KEPT_WORDS = 200_000
+#: Pairs of tokens of which a task keeps whether they may stand side by side.
+KEPT_PAIRS = 100_000
+#: Neighbouring words that are encoded together.
+SORTED_WORDS = 20_000
+#: Prefixes at the end of a word that are only encoded when another needs them.
+NESTED = 100
 #: Text whose words are encoded together; the more, the more prefixes they share.
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 4_000_000
 #: What the library would neither compose nor treat as white space: cut here, without asking it.
 _PLAIN = regex.compile(r"[!-~¡-ÿ]+")
 
@@ -54,7 +61,7 @@ class PrefixEncoder:
     def adjacent(self, left: str, right: str) -> bool:
         """Whether encoding ``left + right`` leaves the two tokens as they are."""
         if (found := self.known.get((left, right))) is None:
-            if len(self.known) > 300_000:
+            if len(self.known) > KEPT_PAIRS:
                 self.known.clear()
             found = self.known[left, right] = self._border_holds(left, right, (len(self.rank), 0))
         return found
@@ -77,28 +84,39 @@ class PrefixEncoder:
                 until, b = (from_b[0], 2), from_b[1]
         return False
 
-    def last_token(self, word: str, end: int, last: list[str], suffix: str = "") -> str:
-        """The last token of ``word[:end] + suffix``, given those of all shorter prefixes."""
+    def last_token(self, word: str, end: int, last: list[str | None], suffix: str = "") -> str:
+        """The last token of ``word[:end] + suffix``; ``last`` has or gets those of the prefixes that it takes to tell."""
         for start in range(max(0, end - self.longest), end):
             token = word[start:end] + suffix
-            if token in self.tokens and (not start or self.adjacent(last[start], token)):
-                return token
+            if token in self.tokens:
+                if start and last[start] is None:
+                    last[start] = self.last_token(word, start, last)
+                if not start or self.adjacent(last[start], token):
+                    return token
         raise ValueError(f"the vocabulary lacks {word[end - 1] + suffix!r}")
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each distinct word with its tokens."""
         last, before = [""], ""
         for word in sorted(set(words)):
+            if word + self.end in self.tokens:  # no shorter prefix has a say
+                yield word, [word + self.end]
+                continue
             inner = len(word) - bool(self.end)  # with a word end, the last character is a symbol of its own
-            shared = len(os.path.commonprefix((before[:len(last) - 1], word[:inner])))
+            shared, most = 0, min(len(last) - 1, inner)
+            while shared < most and before[shared] == word[shared]:
+                shared += 1
             del last[shared + 1:]
-            for end in range(shared + 1, inner + 1):
-                last.append(self.last_token(word, end, last))
+            last += [None] * (inner - shared)
+            for end in range(shared + 1, inner - NESTED):  # of long words, so that few prefixes wait for each other
+                last[end] = last[end] or self.last_token(word, end, last)
             tokens, at = [], len(word)
             if self.end:
                 tokens.append(self.last_token(word, at, last, self.end))
                 at -= len(tokens[0]) - len(self.end)
             while at:
+                if last[at] is None:
+                    last[at] = self.last_token(word, at, last)
                 tokens.append(last[at])
                 at -= len(last[at])
             yield word, tokens[::-1]
@@ -115,7 +133,7 @@ class WordPieces:
         self.encoder = PrefixEncoder(model["vocab"], merges, model["end_of_word_suffix"] or "")
         self.library = Tokenizer.from_str(file)
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
-        self.names = {i: t for t, i in (model["vocab"] | self.special).items()}
+        self.ids = {token: str(number) for token, number in (model["vocab"] | self.special).items()}
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.cut = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = {c: "".join(p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(chr(c)))
@@ -131,26 +149,37 @@ class WordPieces:
     def learn(self, pieces: set[bytes]) -> None:
         """Encode the pieces that are not known yet."""
         if len(self.kept) > KEPT_WORDS:
-            self.kept.clear()
+            self.kept = {piece: self.kept[piece] for piece in pieces if piece in self.kept}
+        for some in batched(sorted(pieces.difference(self.kept)), SORTED_WORDS):
+            self._learn(some)
+
+    def _learn(self, pieces: Iterable[bytes]) -> None:
         split = {}
-        for piece in pieces.difference(self.kept):
+        for piece in pieces:
+            if piece.isalpha():  # ASCII letters only
+                split[piece] = [piece.lower().decode()]
+                continue
             text = piece.decode("utf-8", "replace")
             parts = self.cut_special.split(text) if "<|" in text and self.cut_special else [text]
             split[piece] = [word for part in parts if part for word in
                             ([part] if part in self.special else self._words(part))]
         words = {word for found in split.values() for word in found} - self.special.keys()
-        ids = {word: [self.encoder.vocabulary[token] for token in tokens] for word, tokens in self.encoder.encode(words)}
-        ids |= {name: [number] for name, number in self.special.items()}
+        own = {name: (1, self.ids[name], name) for name in self.special}
+        for word, tokens in self.encoder.encode(words):
+            own[word] = (len(tokens), " ".join([self.ids[token] for token in tokens]), " ".join(tokens))
         for piece, words in split.items():
-            found = ids[words[0]] if len(words) == 1 else [i for word in words for i in ids[word]]
-            self.kept[piece] = (len(found), " ".join(map(str, found)), self.decode(found))
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """The tokens' own names with a space between, as the file names no other decoder."""
-        return " ".join(map(self.names.__getitem__, ids))
+            if len(words) == 1:
+                self.kept[piece] = own[words[0]]
+            else:
+                found = [own[word] for word in words]
+                self.kept[piece] = (sum([n for n, _, _ in found]), " ".join([i for _, i, _ in found]),
+                                    " ".join([names for _, _, names in found]))
 
     def encode(self, texts: list[bytes]) -> Iterator[list[tuple[int, str, str]]]:
-        """For each text, the number of tokens, their ids and their names of each piece that has any."""
+        """For each text, the number of tokens, their ids and their names of each piece that has any.
+
+        Names with a space between are the decoded text, as the file names no other decoder.
+        """
         texts = [spaced_words(text) for text in texts]
         self.learn(set().union(*texts))
         for pieces in texts:
