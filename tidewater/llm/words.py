@@ -49,6 +49,12 @@ def utf8(column: Column | str) -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit("")).cast("binary")
 
 
+def column_words(text: Column) -> Column:
+    """The words of ``spaced_words`` as an array, computed by Spark's own functions."""
+    text = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, r"[\x20\x09-\x0D]+"))
+
+
 def each_text(texts: pa.Array) -> Iterator[bytes]:
     """The texts of an Arrow batch one at a time, so that only one is copied into Python."""
     return (value.as_py() for value in texts)
