@@ -11,9 +11,8 @@ from __future__ import annotations
 import os
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from tidewater.llm.words import column_words
 
@@ -30,12 +29,15 @@ def repeats_earlier(docs: DataFrame) -> DataFrame:
     common = docs.groupBy("version").count().where(F.col("count") > COMMON * docs.count()).select(
         "version", F.lit(True).alias("common"))
     docs = docs.join(F.broadcast(common), "version", "left")
-    first = docs.where("doc_id is not null").groupBy("version", "text", "common").agg(F.min("doc_id").alias("first")).select(
-        F.col("version").alias("of"), F.col("text").alias("same"), "first", F.col("common").alias("often"))
+    rare, often = docs.where("common is null").drop("common"), docs.where("common").drop("common")
+
+    def first(docs: DataFrame) -> DataFrame:  # grouped by what it is joined on, so the texts are shuffled once
+        return docs.where("doc_id is not null").groupBy("version", "text").agg(F.min("doc_id").alias("first")).select(
+            F.col("version").alias("of"), F.col("text").alias("same"), "first")
+
     earlier = (F.col("version") == F.col("of")) & (F.col("text") == F.col("same")) & (F.col("first") < F.col("doc_id"))
-    rare = docs.where("common is null").join(first.where("often is null"), earlier, "left_semi")
-    often = docs.where("common").join(F.broadcast(first.where("often")), earlier, "left_semi")
-    return rare.unionByName(often).drop("text", "common")
+    return (rare.join(first(rare), earlier, "left_semi")
+            .unionByName(often.join(F.broadcast(first(often)), earlier, "left_semi")).drop("text"))
 
 
 def failure_counts(docs: DataFrame, filters: dict[str, Column], labels: DataFrame) -> DataFrame:
