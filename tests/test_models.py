@@ -134,3 +134,37 @@ def test_split_takes_the_same_share_of_every_class(spark):
     split = stratified_split(spark.createDataFrame(rows, "k long, label int"), "k", "label", 0.25)
     test = {r.label: r["count"] for r in split.where("split = 'test'").groupBy("label").count().collect()}
     assert abs(test[0] - 225) <= 1 and abs(test[1] - 25) <= 1 and split.count() == len(rows)
+
+
+def test_shuffling_deals_every_value_anew_and_leaves_the_rest(spark):
+    from tidewater.plans.models import with_shuffled
+    rows = spark.range(500).selectExpr("id", "id as a", "id * 2 as b", "7 as c").repartition(5)
+    found = with_shuffled(rows, ("a", "b", "c")).toPandas()
+    assert found.groupby("shuffled", dropna=False).size().tolist() == [500] * 4
+    for name in ("a", "b", "c"):
+        own = found[found.shuffled == name]
+        assert sorted(own[name]) == sorted(found[found.shuffled.isna()][name])
+        others = {"a": own.id, "b": own.id * 2, "c": 7}
+        assert all((own[other] == value).all() for other, value in others.items() if other != name)
+    moved = found[found.shuffled == "a"]
+    assert (moved.a != moved.id).all() and moved.sort_values("id").a.diff().nunique() > 50
+
+
+def test_importance_and_stale_runs(spark, sf_small, tmp_path, monkeypatch):
+    import shutil
+
+    from tidewater.plans import models
+    root = str(tmp_path / "tables")
+    shutil.copytree(sf_small, root)
+    run = models.latest_run(spark, root)
+    assert models.latest_run(spark, root) == run
+    found = models.permutation_importance(spark, root, run).toPandas()
+    assert found.groupby("model").size().to_dict() == {"churn": 5, "demand": 7, "stockout": 7}
+    assert (found.groupby("model").baseline.nunique() <= 1).all()
+    assert found[found.model == "demand"].importance.max() > 0
+    none = models.permutation_importance(spark, root, str(tmp_path / "no run"))
+    assert none.count() == 19 and none.where("baseline is not null or importance is not null").count() == 0
+    products = spark.read.parquet(f"{root}/dim_product.parquet").limit(5).toPandas()
+    products.to_parquet(f"{root}/dim_product.parquet")
+    monkeypatch.setattr(models, "refresh_models", lambda *_: None)  # fitting again is not what this is about
+    assert models.latest_run(spark, root) != run

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.sql_twin import CLEAN, key_date
 from tidewater.operators.kpis import demand_weekly
 from tidewater.session import job_dir, work_dir
+from tidewater.sources import store
+from tidewater.sources.ingest import fingerprint
 from tidewater.sources.tables import Tables
 
 FEATURES = ("lag_1", "lag_2", "lag_4", "roll_mean_4", "week_of_year", "month", "category_code")
@@ -242,14 +244,25 @@ def train_demand(spark: SparkSession, root: str, out: str) -> tuple[GBTRegressio
     return GBTRegressionModel.load(f"{out}/model"), preds
 
 
+def saved_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The test-week predictions of the newest fit on the tables as they are now, fitting first when there is none."""
+    t, base = Tables(spark, root), job_dir(spark, "demand_forecast")
+    tables = ",".join(fingerprint(t.raw(name)) for name in ("fact_orders", "dim_product"))
+    entry = store.latest_entry(spark, base, "forecast")
+    if not entry or entry["tables"] != tables:
+        out = job_dir(spark, "demand_forecast", fresh=True)
+        train_demand(spark, root, out)
+        entry = store.record(spark, base, "forecast", f"{out}/predictions", tables=tables)
+    return spark.read.parquet(entry["path"])
+
+
 def demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
-    _, preds = train_demand(spark, root, job_dir(spark, "demand_forecast", fresh=True))
-    return preds.filter(F.col("model") == "gbt").select("category_name", "week_start_date", "units", "prediction")
+    return saved_forecast(spark, root).filter(F.col("model") == "gbt").select(
+        "category_name", "week_start_date", "units", "prediction")
 
 
 def forecast_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    _, preds = train_demand(spark, root, job_dir(spark, "demand_forecast", fresh=True))
-    return forecast_metrics(preds)
+    return forecast_metrics(saved_forecast(spark, root))
 
 
 def psi_drift_job(spark: SparkSession, root: str) -> DataFrame:

@@ -305,6 +305,12 @@ FROM g, m
 # ---------------------------------------------------------------- classifiers
 
 
+def exact_auc(scored: DataFrame, label: str = "label", probability: str = "probability") -> float:
+    """The area under the ROC curve over all distinct scores, ties counting half."""
+    return BinaryClassificationEvaluator(rawPredictionCol="_p", labelCol="_y", metricName="areaUnderROC", numBins=0).evaluate(
+        scored.select(F.col(probability).cast("double").alias("_p"), F.col(label).cast("double").alias("_y")))
+
+
 def classifier_metrics(scored: DataFrame, label: str = "label", probability: str = "probability") -> DataFrame:
     """One row: n, AUC (ties count half; null with one class), and precision,
     recall and F1 at probability >= 0.5 (0 on a zero division), 4 decimals."""
@@ -315,8 +321,7 @@ def classifier_metrics(scored: DataFrame, label: str = "label", probability: str
     n, pos, tp, fp = c["n"], c["pos"], c["tp"], c["fp"]
     auc = None
     if 0 < pos < n:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="_p", labelCol="_y", metricName="areaUnderROC",
-                                            numBins=0).evaluate(scored.select(p.alias("_p"), y.cast("double").alias("_y")))
+        auc = exact_auc(scored, label, probability)
     precision = tp / (tp + fp) if tp + fp else 0.0
     recall = tp / pos if pos else 0.0
     f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
@@ -343,6 +348,16 @@ def stratified_split(df: DataFrame, key: str, label: str, test_share: float, sal
             .drop("_hash", "_label", "_cut"))
 
 
+def churn_split(churn: DataFrame) -> DataFrame:
+    """A quarter of the customers are for testing."""
+    return stratified_split(churn, "customer_key", "churned", 0.25)
+
+
+def stockout_split(stock: DataFrame) -> DataFrame:
+    """Three in ten products are for testing."""
+    return stratified_split(stock, "product_key", "high_risk", 0.30)
+
+
 def _vectors(df: DataFrame, features) -> DataFrame:
     filled = df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features})
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(filled)
@@ -367,7 +382,7 @@ def train_churn(churn: DataFrame, out: str) -> DataFrame:
     """Fit the kept and the leaky churn models on 75% of customers, save the
     kept model, write and return both models' test metrics."""
     spark = churn.sparkSession
-    split = stratified_split(churn, "customer_key", "churned", 0.25).checkpoint()
+    split = churn_split(churn).checkpoint()
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
     rows = []
     for name, feats in (("kept", CHURN_KEPT), ("leaky", CHURN_LEAKY)):
@@ -393,7 +408,7 @@ def train_stockout(stock: DataFrame, out: str) -> DataFrame:
     """Fit the stockout classifier on 70% of products (none with one label
     class), save it, write and return its test metrics."""
     spark = stock.sparkSession
-    split = stratified_split(stock, "product_key", "high_risk", 0.30).checkpoint()
+    split = stockout_split(stock).checkpoint()
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
     n_test = test.count()
     if _one_class(split, "high_risk") or _one_class(train, "high_risk"):

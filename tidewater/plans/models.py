@@ -12,16 +12,18 @@ memory by the training run.
 from __future__ import annotations
 
 import os
+import random
 import uuid
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import forecast, risk
 from tidewater.session import job_dir
 from tidewater.sources import store
+from tidewater.sources.ingest import fingerprint
 from tidewater.sources.tables import Tables
 
 
@@ -128,6 +130,76 @@ def feature_importance(spark: SparkSession, run_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, feature string, importance double")
 
 
+# ---------------------------------------------------------------- permutation importance
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` in a random order with ``position`` from 0: each partition counts on from those before it."""
+    mixed = rows.withColumn("_by", F.rand(seed=11)).repartitionByRange("_by").sortWithinPartitions("_by").drop("_by").select(
+        "*", F.monotonically_increasing_id().alias("_id")).checkpoint()
+    part, within = F.shiftright("_id", 33), F.col("_id").bitwiseAND((1 << 33) - 1)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = mixed.groupBy(part.alias("_part")).count().select(  # one row for each partition
+        "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    return mixed.withColumn("_part", part).join(F.broadcast(sizes), "_part").withColumn(
+        "position", F.col("_before") + within).drop("_id", "_part", "_before")
+
+
+def with_shuffled(rows: DataFrame, features) -> DataFrame:
+    """``rows`` once as they are (``shuffled`` is null), and once for each feature with its values dealt anew.
+
+    Rows lie in a random order, and a feature takes its values from a number of rows further on, so every
+    value is used once and no task has to hold or rank them all.
+    """
+    rows = _numbered(rows).checkpoint()
+    n = rows.count()
+    chance = random.Random(5)
+    steps = F.array(*(F.struct(F.lit(name).alias("shuffled"), F.lit(chance.randrange(1, max(n, 2))).alias("step")) for name in features))
+    givers = rows.select(F.col("position").alias("_giver"), F.struct(*features).alias("_given"))
+    moved = rows.select("*", F.inline(steps)).withColumn("_giver", (F.col("position") + F.col("step")) % n).join(givers, "_giver")
+    moved = moved.withColumns({name: F.when(F.col("shuffled") == name, F.col(f"_given.{name}")).otherwise(F.col(name))
+                               for name in features})
+    return rows.withColumn("shuffled", F.lit(None).cast("string")).unionByName(moved.drop("step", "_giver", "_given")).drop("position")
+
+
+def _importance(model: str, features, metric: str, found: dict) -> list[tuple]:
+    """Report rows of a model from its metric by shuffled feature; None is the baseline."""
+    rows, sign = [], 1 if metric == "mae" else -1
+    for name in features:
+        a, b = found.get(None), found.get(name)
+        rows.append((model, name, metric, a, b, None if a is None or b is None else sign * (b - a)))
+    return rows
+
+
+def permutation_importance(spark: SparkSession, root: str, run_dir: str) -> DataFrame:
+    """How much the holdout metric of each model saved under ``run_dir`` worsens when one feature is shuffled.
+
+    Every model and feature has a row; the numbers are null for a model that the run could not fit
+    and for an AUC over test rows of one class.
+    """
+    t, out = Tables(spark, root), []
+    path, found = f"{run_dir}/demand/model", {}
+    if _exists(spark, path):
+        test = forecast.time_holdout(forecast.demand_features(t.orders, t.products)).where("split = 'test'")
+        scored = forecast.predict_demand(GBTRegressionModel.load(path), with_shuffled(test, forecast.FEATURES))
+        error = F.round(F.avg(F.abs(F.col("prediction") - F.col("units"))), 9)  # the order of a sum shows beyond
+        found = {r["shuffled"]: r["mae"] for r in scored.groupBy("shuffled").agg(error.alias("mae")).collect()}
+    out += _importance("demand", forecast.FEATURES, "mae", found)
+    for name, features, label, split in (
+            ("churn", risk.CHURN_KEPT, "churned", lambda: risk.churn_split(risk.churn_features(t.orders, t.customers))),
+            ("stockout", risk.STOCKOUT_FEATURES, "high_risk", lambda: risk.stockout_split(risk.stockout_features(t.inventory, t.products)))):
+        path, found = f"{run_dir}/models/{name}_model", {}
+        if _exists(spark, path):
+            test = split().where("split = 'test'").select(label, *features)
+            scored = risk.predict_probability(GBTClassificationModel.load(path), with_shuffled(test, features), features)
+            scored = scored.select("shuffled", label, "probability").checkpoint()
+            if scored.agg(F.count_distinct(label)).first()[0] == 2:
+                found = {which: round(risk.exact_auc(scored.where(F.col("shuffled").eqNullSafe(F.lit(which))), label), 9)
+                         for which in (None, *features)}
+        out += _importance(name, features, "auc", found)
+    return spark.createDataFrame(out, "model string, feature string, metric string, baseline double, shuffled double, importance double")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -140,19 +212,28 @@ def _new_run(spark: SparkSession, root: str) -> str:
     return os.path.join(_runs(spark, root), f"run-{uuid.uuid4().hex[:12]}")
 
 
+def _tables(spark: SparkSession, root: str) -> str:
+    """The content of the tables that the models are fitted on."""
+    t = Tables(spark, root)
+    return ",".join(fingerprint(t.raw(name)) for name in ("fact_orders", "fact_inventory", "dim_customer", "dim_product"))
+
+
 def latest_run(spark: SparkSession, root: str) -> str:
-    """The folder of the newest recorded training run, training one first
-    when none has been recorded for these tables."""
-    entry = store.latest_entry(spark, _runs(spark, root), "run_report")
-    if entry is None:
+    """The folder of the newest training run on the tables as they are now, training one first when there is none."""
+    tables = _tables(spark, root)
+    entry = store.latest_entry(spark, _runs(spark, root), "trained")
+    if entry is None or entry["tables"] != tables:
         run = _new_run(spark, root)
         refresh_models(spark, root, run)
-        return run
-    return os.path.join(_runs(spark, root), entry["run"])
+        entry = store.record(spark, _runs(spark, root), "trained", run, tables=tables)
+    return entry["path"]
 
 
 def model_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    return refresh_models(spark, root, _new_run(spark, root))
+    run, tables = _new_run(spark, root), _tables(spark, root)
+    report = refresh_models(spark, root, run)
+    store.record(spark, _runs(spark, root), "trained", run, tables=tables)
+    return report
 
 
 def batch_scoring_job(spark: SparkSession, root: str) -> DataFrame:
@@ -161,3 +242,7 @@ def batch_scoring_job(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_importance_job(spark: SparkSession, root: str) -> DataFrame:
     return feature_importance(spark, latest_run(spark, root))
+
+
+def permutation_importance_job(spark: SparkSession, root: str) -> DataFrame:
+    return permutation_importance(spark, root, latest_run(spark, root))

@@ -42,11 +42,16 @@ def latest_entry(spark: SparkSession, base: str, name: str) -> dict | None:
 
 def publish(df: DataFrame, base: str, name: str, **meta) -> dict:
     """Write ``df`` as a new version of ``name`` and log it; returns the entry."""
-    spark = df.sparkSession
     stamp = _stamp()
     version = f"{base}/{name}/v-{stamp}"
     df.write.mode("errorifexists").parquet(version)
-    entry = {"stamp": stamp, "table": name, "path": version, **{k: str(v) for k, v in meta.items()}}
+    return record(df.sparkSession, base, name, version, stamp, **meta)
+
+
+def record(spark: SparkSession, base: str, name: str, path: str, stamp: str | None = None, **meta) -> dict:
+    """Log the table written at ``path`` as the newest version of ``name``; returns the entry."""
+    stamp = stamp or _stamp()
+    entry = {"stamp": stamp, "table": name, "path": path, **{k: str(v) for k, v in meta.items()}}
     cols = list(entry)
     spark.createDataFrame([tuple(entry[c] for c in cols)], ", ".join(f"{c} string" for c in cols)) \
         .coalesce(1).write.mode("errorifexists").parquet(f"{base}/{LOG}/{name}/{stamp}")
