@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,33 @@ def test_landing_copies_files_that_are_too_large_for_one_row(spark, tmp_path):
         assert (tmp_path / "to" / "files" / rows[name].sha256 / name).read_bytes() == data
 
 
+def test_a_table_of_part_files_lands_and_only_changed_parts_are_copied_again(spark, tmp_path):
+    import hashlib
+    # Made-up part files; two have the same name in different folders.
+    parts = {"part-0.parquet": b"one PAR1", "y=1 a/part-1.parquet": b"two PAR1", "y=2/part-1.parquet": b"three PAR1"}
+    for name, data in parts.items() | {("_SUCCESS", b"")}:
+        path = tmp_path / "raw" / "t.parquet" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(data)
+    (tmp_path / "raw" / "u.parquet").write_bytes(b"alone PAR1")
+
+    def land():
+        rows = {r.name: r for r in ingest.landing_manifest(spark, str(tmp_path / "raw"), str(tmp_path / "to")).collect()}
+        landed = {r.name: r for r in ingest.landed_parts(spark, str(tmp_path / "to")).where("table = 't.parquet'").collect()}
+        assert {name: open(r.path, "rb").read() for name, r in landed.items()} == parts
+        lines = "".join(f"{hashlib.sha256(parts[n]).hexdigest()}  {n}\n" for n in sorted(parts))
+        assert (rows["t.parquet"].bytes, rows["t.parquet"].sha256) == (
+            sum(map(len, parts.values())), hashlib.sha256(lines.encode()).hexdigest())
+        return {name: r.status for name, r in rows.items()}, {r.path: os.stat(r.path).st_mtime_ns for r in landed.values()}
+
+    first, second = land(), land()
+    assert set(first[0].values()) == {"copied"} and set(second[0].values()) == {"skipped"} and first[1] == second[1]
+    parts["y=2/part-1.parquet"] = b"changed PAR1"
+    (tmp_path / "raw" / "t.parquet" / "y=2" / "part-1.parquet").write_bytes(b"changed PAR1")
+    statuses, written = land()
+    assert statuses == {"t.parquet": "copied", "u.parquet": "skipped"} and len(written.items() & first[1].items()) == 2
+
+
 def test_fingerprint_counts_repeats(spark):
     a = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
     b = spark.createDataFrame([(1, "x"), (1, "x"), (2, "y")], "k int, v string")

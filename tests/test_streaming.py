@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from tidewater.functions.flags import clean_flags
+from tidewater.sources import store
 from tidewater.streaming import alerts
 
 
@@ -118,3 +120,29 @@ def test_stream_jobs_match_sql(spark, odd_root, name):
     job = getattr(alerts, f"{name}_job")
     sql = getattr(alerts, f"{name.upper()}_SQL")
     assert_same(job(spark, odd_root), duck(odd_root, sql))
+
+
+def test_only_touched_ranges_of_lines_are_written_again(spark, tmp_path):
+    target = str(tmp_path / "lines")
+    kind = "order_line_key long, ingested_at timestamp_ntz, quantity int"
+    day = dt.datetime(2024, 1, 1)
+
+    def arrive(epoch, rows):
+        alerts._upsert_batch(spark.createDataFrame(rows, kind), epoch, target, keys_per_range=10)
+        return json.loads(store.latest_entry(spark, target, "order_lines")["ranges"])
+
+    first = arrive(0, [(k, day, 1) for k in range(30)])
+    second = arrive(1, [(25, day + dt.timedelta(days=1), 5), (31, day, 1), (26, day - dt.timedelta(days=1), 9)])
+    assert {k for k in second if second[k] != first.get(k)} == {"2", "3"}
+    assert arrive(1, [(1, day + dt.timedelta(days=9), 7)]) == second  # a batch that is replayed adds nothing
+    lines = {r.order_line_key: (r.quantity, r.versions) for r in alerts.current_order_lines(spark, target).collect()}
+    assert len(lines) == 31 and (lines[25], lines[26], lines[1]) == ((5, 2), (1, 2), (1, 1))
+
+
+def test_streams_read_tables_in_several_part_files(spark, odd_root, tmp_path):
+    root = str(tmp_path)
+    spark.read.parquet(os.path.join(odd_root, "fact_orders.parquet")).repartition(3).write.parquet(f"{root}/fact_orders.parquet")
+    for name in ("stream_service_alerts", "late_arrival_table", "order_line_dedup"):
+        job = getattr(alerts, f"{name}_job")
+        columns = [c for c in job(spark, odd_root).columns if c != "ingested_at"]
+        assert_same(job(spark, root).select(columns), job(spark, odd_root).select(columns).toPandas())

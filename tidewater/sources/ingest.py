@@ -1,7 +1,7 @@
 """Landing, cleaning, typed staging, range loads and incremental loads.
 
-Raw extracts arrive as one Parquet file per table.  Landing records a digest
-per file and copies only changed files; cleaning coerces flags and drops
+Raw extracts arrive as one Parquet file, or one folder of part files, per table.
+Landing records a digest per table and copies only changed files; cleaning coerces flags and drops
 all-null rows; the incremental load replaces a table whole only when its
 content fingerprint changed.
 """
@@ -22,27 +22,41 @@ from tidewater.session import job_dir
 from tidewater.sources import store
 from tidewater.sources.tables import WAREHOUSE_TABLES, Tables
 
-MANIFEST = "_manifests"
+MANIFEST, PARTS = "_manifests", "_parts"
 
 
 # ---------------------------------------------------------------- landing
 
 
 def raw_files(spark: SparkSession, root: str, pattern: str = "*.parquet") -> list[dict]:
-    """Name, path, size and last byte of every file, by name."""
+    """Every file of the tables under ``root``: table, name, path, address, size and last byte, by table and name.
+
+    A table is a file or a folder of part files whose name matches ``pattern``; the name of a part is
+    its path within the folder.  Hidden files and folders are left out.
+    """
     folder, files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root), []
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for status in fs.listStatus(folder):
-        name, size, last = status.getPath().getName(), status.getLen(), None
-        if not status.isFile() or name[0] in "._" or not fnmatchcase(name, pattern):
-            continue
+
+    def add(status, table: str, name: str) -> None:
+        if status.getPath().getName()[0] in "._":
+            return
+        if not status.isFile():
+            for part in fs.listStatus(status.getPath()):
+                add(part, table, f"{name}/{part.getPath().getName()}" if name else part.getPath().getName())
+            return
+        size, last = status.getLen(), None
         if size:
             stream = fs.open(status.getPath())
             stream.seek(size - 1)
             last = stream.read()
             stream.close()
-        files.append({"name": name, "path": status.getPath().toString(), "bytes": size, "last": last})
-    return sorted(files, key=lambda f: f["name"])
+        files.append({"table": table, "name": name or table, "path": status.getPath().toString(),
+                      "address": status.getPath().toUri().toString(), "bytes": size, "last": last})
+
+    for status in fs.listStatus(folder):
+        if fnmatchcase(status.getPath().getName(), pattern):
+            add(status, status.getPath().getName(), "")
+    return sorted(files, key=lambda f: (f["table"], f["name"]))
 
 
 def _pieces(spark: SparkSession, files: list[dict], last: int) -> DataFrame:
@@ -51,10 +65,11 @@ def _pieces(spark: SparkSession, files: list[dict], last: int) -> DataFrame:
     Spark's text reader and writer leave bytes as they are, so files of any size and in any
     store can be read and written in pieces.  ``value`` lacks the byte that ends the piece.
     """
-    number = F.create_map(*[F.lit(x) for k, f in enumerate(files) for x in (f["name"], k)])
+    numbers = spark.createDataFrame([(f["address"], k) for k, f in enumerate(files)], "address string, file int")
     return (spark.read.option("lineSep", chr(last)).option("encoding", "ISO-8859-1").text([f["path"] for f in files])
-            .select(number[F.col("_metadata.file_name")].alias("file"), F.col("_metadata.file_block_start").alias("start"),
+            .select(F.input_file_name().alias("address"), F.col("_metadata.file_block_start").alias("start"),
                     F.monotonically_increasing_id().alias("piece"), "value")
+            .join(F.broadcast(numbers), "address").drop("address")  # one row for each file
             .repartition(len(files), "file").sortWithinPartitions("file", "start", "piece"))
 
 
@@ -63,7 +78,7 @@ def _by_last_byte(files: list[dict]) -> dict[int, list[dict]]:
 
 
 def file_digests(spark: SparkSession, files: list[dict]) -> dict[str, str]:
-    """The SHA-256 of every file by name, worked out in tasks that hold a piece at a time."""
+    """The SHA-256 of every file by path, worked out in tasks that hold a piece at a time."""
     import pyarrow as pa
 
     def hashed(batches):
@@ -81,14 +96,14 @@ def file_digests(spark: SparkSession, files: list[dict]) -> dict[str, str]:
                                           pa.array([s.hexdigest() for s in states.values()], pa.string())],
                                          ["file", "bytes", "sha256"])
 
-    digests = {f["name"]: hashlib.sha256().hexdigest() for f in files if not f["bytes"]}
+    digests = {f["path"]: hashlib.sha256().hexdigest() for f in files if not f["bytes"]}
     for last, group in _by_last_byte(files).items():
         whole = F.concat(F.col("value").cast("binary"), F.lit(bytearray([last])))
         for r in _pieces(spark, group, last).select("file", whole.alias("value")).mapInArrow(
                 hashed, "file int, bytes long, sha256 string").collect():
             if r["bytes"] != group[r["file"]]["bytes"]:
                 raise OSError(f"{group[r['file']]['path']} changed while it was read")
-            digests[group[r["file"]]["name"]] = r["sha256"]
+            digests[group[r["file"]]["path"]] = r["sha256"]
     return digests
 
 
@@ -111,31 +126,51 @@ def copy_files(spark: SparkSession, files: list[dict], staging: str) -> None:
                 raise OSError(f"{f['path']} was not copied whole")
 
 
+def table_digest(parts: list[dict]) -> str:
+    """The digest of a table: that of its file, or of the names and digests of its part files."""
+    if len(parts) == 1 and parts[0]["name"] == parts[0]["table"]:
+        return parts[0]["sha256"]
+    return hashlib.sha256("".join(f"{p['sha256']}  {p['name']}\n" for p in parts).encode()).hexdigest()
+
+
 def landing_manifest(spark: SparkSession, root: str, landing: str) -> DataFrame:
-    """Copy new or changed files into ``landing`` (content-addressed, never
-    overwritten) and record the manifest; unchanged files are 'skipped'."""
+    """Copy new or changed files into ``landing`` and record the manifest, one row per table.
+
+    Copies are named by their content and never overwritten, so of a table of many part files only the
+    changed ones are copied.  A table is 'skipped' if it is as the last manifest has it and all its files
+    are there.  The files behind each table are recorded too (see ``landed_parts``).
+    """
     files = raw_files(spark, root)
     digests = file_digests(spark, files)
     prev = store.latest_entry(spark, landing, MANIFEST)
-    known = {}
-    if prev:
-        for r in spark.read.parquet(prev["path"]).collect():
-            known[r["name"]] = r["sha256"]
-    rows, missing = [], []
+    known = {r["name"]: r["sha256"] for r in spark.read.parquet(prev["path"]).collect()} if prev else {}
+    tables, missing = {}, {}
     for f in files:
-        sha256 = digests[f["name"]]
-        target = f"{landing}/files/{sha256}/{f['name']}"
-        landed = store.path_exists(spark, target)
-        if not landed:
-            missing.append(f | {"target": target})
-        status = "skipped" if landed and known.get(f["name"]) == sha256 else "copied"
-        rows.append((f["name"], int(f["bytes"]), sha256, status))
-    copy_files(spark, missing, f"{landing}/_staging/{uuid.uuid4().hex}")
+        f["sha256"] = digests[f["path"]]
+        f["target"] = f"{landing}/files/{f['sha256']}/{f['path'].rsplit('/', 1)[1]}"
+        f["landed"] = store.path_exists(spark, f["target"])
+        if not f["landed"]:
+            missing[f["target"]] = f
+        tables.setdefault(f["table"], []).append(f)
+    rows = []
+    for name, parts in tables.items():
+        sha256 = table_digest(parts)
+        same = known.get(name) == sha256 and all(p["landed"] for p in parts)
+        rows.append((name, sum(p["bytes"] for p in parts), sha256, "skipped" if same else "copied"))
+    copy_files(spark, list(missing.values()), f"{landing}/_staging/{uuid.uuid4().hex}")
+    parts = [(f["table"], f["name"], int(f["bytes"]), f["sha256"], f["target"]) for f in files]
+    store.publish(spark.createDataFrame(parts, "table string, name string, bytes long, sha256 string, path string").coalesce(1),
+                  landing, PARTS)
     manifest = spark.createDataFrame(rows, "name string, bytes long, sha256 string, status string")
     entry = store.publish(manifest.coalesce(1), landing, MANIFEST)
     return spark.read.parquet(entry["path"])
 
 
+def landed_parts(spark: SparkSession, landing: str) -> DataFrame:
+    """Where each file of each table landed last: ``table``, ``name``, ``bytes``, ``sha256`` and ``path``."""
+    return store.read_current(spark, landing, PARTS)
+
+
 # ---------------------------------------------------------------- cleaning
 
 

@@ -12,6 +12,7 @@ exists is skipped, so replays after a restart add nothing.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +22,7 @@ from tidewater.functions.flags import clean_flags
 from tidewater.operators.kpis import is_late_rev, is_rev
 from tidewater.session import job_dir
 from tidewater.sources import store
-from tidewater.sources.tables import Tables
+from tidewater.sources.tables import Tables, table_path
 
 # Alert thresholds: order OTIF below 32% or late revenue above 70% of revenue.
 OTIF_ALERT_PCT = 32.0
@@ -174,6 +175,14 @@ def _arrivals(spark: SparkSession, source: str, pattern: str, files_per_batch: i
             .option("pathGlobFilter", pattern).option("recursiveFileLookup", str(recursive).lower()).parquet(source))
 
 
+def stored_orders(spark: SparkSession, root: str) -> dict:
+    """How to stream the order lines stored under ``root``: one file, or a folder whose part files arrived together."""
+    path = table_path(root, "fact_orders")
+    if store.is_folder(spark, path):
+        return {"source": path, "pattern": "*.parquet", "recursive": True, "files_per_batch": 2 ** 31 - 1}
+    return {"source": root}
+
+
 def run_service_alert_stream(spark: SparkSession, source: str, out: str, pattern: str = "fact_orders.parquet",
                              files_per_batch: int = 1, recursive: bool = False) -> DataFrame:
     """Process every file that has arrived (then stop), and return the weekly
@@ -211,25 +220,42 @@ def latest_per_line(df: DataFrame) -> DataFrame:
     return g.select("order_line_key", *[F.col(f"_r.{c}").alias(c) for c in cols], "versions")
 
 
-def _upsert_batch(batch: DataFrame, epoch: int, target: str) -> None:
+#: Order lines are kept in ranges of this many keys.  New lines have new keys, so an extract touches few ranges.
+KEYS_PER_RANGE = 10_000_000
+
+
+def _upsert_batch(batch: DataFrame, epoch: int, target: str, keys_per_range: int = KEYS_PER_RANGE) -> None:
+    """Merge a batch into the ranges of keys that it touches; the log names the newest folder of every range."""
     spark = batch.sparkSession
     entry = store.latest_entry(spark, target, "order_lines")
     if entry and int(entry["epoch"]) >= epoch:
         return
-    incoming = latest_per_line(batch)
-    if entry:
-        incoming = latest_per_line(spark.read.parquet(entry["path"]).unionByName(incoming))
-    store.publish(incoming, target, "order_lines", epoch=epoch)
+    ranges = json.loads(entry["ranges"]) if entry else {}
+    number = F.coalesce(F.floor(F.col("order_line_key") / keys_per_range), F.lit(-1)).cast("string")
+    touched = [r[0] for r in batch.select(number).distinct().collect()]
+    incoming, old = latest_per_line(batch), [ranges[k] for k in touched if k in ranges]
+    if old:
+        incoming = latest_per_line(spark.read.parquet(*old).unionByName(incoming))
+    version = f"{target}/order_lines/v-{epoch:012d}-{uuid.uuid4().hex[:8]}"
+    incoming.withColumn("_range", number).write.partitionBy("_range").mode("errorifexists").parquet(version)
+    ranges |= {k: f"{version}/_range={k}" for k in touched}
+    store.record(spark, target, "order_lines", version, epoch=epoch, ranges=json.dumps(ranges))
+
+
+def current_order_lines(spark: SparkSession, target: str) -> DataFrame:
+    """The order lines merged so far."""
+    return spark.read.parquet(*json.loads(store.latest_entry(spark, target, "order_lines")["ranges"]).values())
 
 
 def order_line_dedup_stream(spark: SparkSession, source: str, target: str, pattern: str = "fact_orders.parquet",
-                            files_per_batch: int = 1, recursive: bool = False) -> DataFrame:
+                            files_per_batch: int = 1, recursive: bool = False,
+                            keys_per_range: int = KEYS_PER_RANGE) -> DataFrame:
     """Merge arriving order-line extracts into the current order-line table."""
     stream = _arrivals(spark, source, pattern, files_per_batch, recursive)
-    query = (stream.writeStream.foreachBatch(lambda df, epoch: _upsert_batch(df, epoch, target))
+    query = (stream.writeStream.foreachBatch(lambda df, epoch: _upsert_batch(df, epoch, target, keys_per_range))
              .option("checkpointLocation", f"{target}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return store.read_current(spark, target, "order_lines")
+    return current_order_lines(spark, target)
 
 
 STREAM_SERVICE_ALERTS_SQL = """
@@ -278,17 +304,17 @@ def request_log_stats_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_service_alerts_job(spark: SparkSession, root: str) -> DataFrame:
-    return run_service_alert_stream(spark, root, job_dir(spark, "service_alert_stream", fresh=True))
+    return run_service_alert_stream(spark, out=job_dir(spark, "service_alert_stream", fresh=True), **stored_orders(spark, root))
 
 
 def order_line_dedup_job(spark: SparkSession, root: str) -> DataFrame:
-    return order_line_dedup_stream(spark, root, job_dir(spark, "order_line_dedup", fresh=True))
+    return order_line_dedup_stream(spark, target=job_dir(spark, "order_line_dedup", fresh=True), **stored_orders(spark, root))
 
 
 def late_arrival_table_job(spark: SparkSession, root: str) -> DataFrame:
     """The lines that the alert stream set aside, with the batch and the newest order known before each."""
     out = job_dir(spark, "service_alert_stream", fresh=True)
-    run_service_alert_stream(spark, root, out)
+    run_service_alert_stream(spark, out=out, **stored_orders(spark, root))
     return clean_flags(late_arrivals(spark, out)).select(
         "batch_id", "order_line_key", "order_id", "order_ts", "ingested_at", "newest_order_ts",
         F.date_trunc("week", "order_ts").cast("date").alias("week_start"),
