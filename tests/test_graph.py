@@ -85,3 +85,15 @@ def test_traversals(spark, built):
     whs = set(sw[sw.source == some.supplier_id].target)
     parts = of[(of.source == some.segment_id) & of.target.isin(whs)]
     assert some.late_revenue == pytest.approx(parts.late_revenue.sum()) and list(some.via) == sorted(parts.target)
+
+
+def test_traversals_read_the_written_graph_until_a_table_changes(spark, sf_small, tmp_path):
+    import os
+    import shutil
+    root = str(tmp_path / "tables")
+    shutil.copytree(sf_small, root)
+    first = set(graph.current_graph(spark, root).inputFiles())
+    for job in (graph.graph_neighbors_job, graph.supplier_rank_job, graph.supplier_impact_job, graph.warehouse_dependencies_job):
+        assert set(job(spark, root).inputFiles()) <= first
+    os.utime(f"{root}/dim_product.parquet", (1, 1))
+    assert not set(graph.current_graph(spark, root).inputFiles()) & first

@@ -192,3 +192,14 @@ def test_late_lanes_cover_every_matched_shipment(spark, sf_small):
     assert sum(r.shipments for r in rows) == len(shipments)
     assert abs(sum(r.delay_share for r in rows) - 1) < 1e-9
     assert abs(sum(r.freight for r in rows) - sum(r.freight_cost for r in shipments)) < 1e-3
+
+
+def test_clean_tables_reports_rows_and_cleans_flags(spark, tmp_path):
+    # Made-up lines with dirty flags and one row without any value.
+    rows = spark.createDataFrame([(1, 2.0), (2, None), (None, None), (3, float("nan"))], "k long, is_late double")
+    plain = spark.createDataFrame([(1,), (None,)], "k long")
+    t = Tables(spark, str(tmp_path), {"flags": rows, "plain": plain})
+    report = {r.table: tuple(r)[1:] for r in ingest.clean_tables(t, str(tmp_path / "out"), ("flags", "plain")).collect()}
+    assert report == {"flags": (4, 4, 1), "plain": (2, 1, 0)}  # a cleaned flag is a value, so its row stays
+    kept = spark.read.parquet(str(tmp_path / "out" / "flags")).collect()
+    assert sorted((r.k or 0, r.is_late) for r in kept) == [(0, 0), (1, 1), (2, 0), (3, 0)]

@@ -443,14 +443,15 @@ def ledger_events(events: DataFrame) -> DataFrame:
 def ledger_state(requests: DataFrame) -> DataFrame:
     """Current status, ordered history and error count per decision item.
 
-    Exact repeats collapse in ``collect_set``; events then apply in
+    Exact repeats are removed first, and only what orders and states an event is
+    brought together per item; events then apply in
     (at, event_id, event_type) order.  The first event creates the item as
     proposed; later events move it when they request a valid status and count
     as errors otherwise.  The history array is the output itself, so it is
     the one per-item collection.
     """
-    ev = F.struct("ts", "event_id", "event_type", "value", "props", "requested")
-    per = requests.groupBy(F.col("user_id").alias("item")).agg(F.sort_array(F.collect_set(ev)).alias("ev"))
+    ev = F.struct("ts", "event_id", "event_type", "requested")
+    per = requests.distinct().groupBy(F.col("user_id").alias("item")).agg(F.sort_array(F.collect_list(ev)).alias("ev"))
     valid = F.array(*[F.lit(s) for s in LEDGER_VALID])
     later = F.slice("ev", 2, F.greatest(F.size("ev") - 1, F.lit(0)))
     applied = F.filter(later, lambda e: F.array_contains(valid, e["requested"]))

@@ -10,12 +10,16 @@ plain joins of the (small) edge table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.joins import product_attrs, warehouse_names
 from tidewater.operators.kpis import is_late_rev
 from tidewater.session import job_dir
+from tidewater.sources import store
+from tidewater.sources.ingest import tables_state
 from tidewater.sources.tables import Tables
 
 GRAPH_COLUMNS = ("kind", "id", "type", "source", "target", "rel", "late_revenue", "otif_pct", "orders")
@@ -135,33 +139,46 @@ def warehouse_dependencies(graph: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def _graph(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return graph_build(t.orders, t.customers, t.products, t.warehouses)
+def _build(spark: SparkSession, root: str, base: str, state: str) -> str:
+    """Write the graph with its node and edge tables, and record it; returns the folder."""
+    t, out = Tables(spark, root), job_dir(spark, "graph", fresh=True)
+    graph_build(t.orders, t.customers, t.products, t.warehouses).write.mode("errorifexists").parquet(f"{out}/graph")
+    written = spark.read.parquet(f"{out}/graph")
+    nodes(written).write.mode("errorifexists").parquet(f"{out}/nodes")
+    edges(written).write.mode("errorifexists").parquet(f"{out}/edges")
+    store.record(spark, base, "graph", f"{out}/graph", tables=state)
+    return f"{out}/graph"
+
+
+def _place(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Where graphs of the tables under ``root`` are recorded, and the state of those tables."""
+    return (job_dir(spark, f"graphs/{uuid.uuid5(uuid.NAMESPACE_URL, root.rstrip('/')).hex}"),
+            tables_state(spark, root, ("fact_orders", "dim_customer", "dim_product", "dim_warehouse")))
+
+
+def current_graph(spark: SparkSession, root: str) -> DataFrame:
+    """The written graph of the tables as they are now; it is built only when they have changed since the last one."""
+    base, state = _place(spark, root)
+    entry = store.latest_entry(spark, base, "graph")
+    return spark.read.parquet(entry["path"] if entry and entry["tables"] == state else _build(spark, root, base, state))
 
 
 def graph_build_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the graph, write its node and edge tables, and return both."""
-    out = job_dir(spark, "graph", fresh=True)
-    g = _graph(spark, root)
-    g.write.mode("errorifexists").parquet(f"{out}/graph")
-    written = spark.read.parquet(f"{out}/graph")
-    nodes(written).write.mode("errorifexists").parquet(f"{out}/nodes")
-    edges(written).write.mode("errorifexists").parquet(f"{out}/edges")
-    return written
+    return spark.read.parquet(_build(spark, root, *_place(spark, root)))
 
 
 def graph_neighbors_job(spark: SparkSession, root: str) -> DataFrame:
-    return graph_neighbors(_graph(spark, root))
+    return graph_neighbors(current_graph(spark, root))
 
 
 def supplier_rank_job(spark: SparkSession, root: str) -> DataFrame:
-    return supplier_rank(_graph(spark, root))
+    return supplier_rank(current_graph(spark, root))
 
 
 def supplier_impact_job(spark: SparkSession, root: str) -> DataFrame:
-    return supplier_impact(_graph(spark, root))
+    return supplier_impact(current_graph(spark, root))
 
 
 def warehouse_dependencies_job(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse_dependencies(_graph(spark, root))
+    return warehouse_dependencies(current_graph(spark, root))

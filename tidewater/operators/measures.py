@@ -149,7 +149,7 @@ def returns_measures(returns: DataFrame, orders: DataFrame, shipments: DataFrame
         "month", sum0(F.col("return_value")).alias("return_value"),
         F.coalesce("return_units", F.lit(0)).cast("long").alias("return_units"),
         F.coalesce("return_orders", F.lit(0)).cast("long").alias("return_orders"),
-        ratio(F.coalesce("src1_orders", F.lit(0)), "order_volume").alias("return_rate"),
+        ratio("src1_orders", "order_volume").alias("return_rate"),
         (sum0(F.col("return_value")) + 0.5 * F.coalesce("return_orders", F.lit(0))
          * F.coalesce("cost_per_shipment", F.lit(0.0))).alias("cost_of_returns"))
 
@@ -165,7 +165,7 @@ RETURNS_MEASURES_SQL = CLEAN + f"""
          WHERE order_date_key IS NOT NULL GROUP BY 1),
   m AS (SELECT month FROM r UNION SELECT month FROM ov UNION SELECT month FROM sh)
 SELECT m.month, coalesce(rv, 0) AS return_value, coalesce(ru, 0) AS return_units, coalesce(ro, 0) AS return_orders,
-       coalesce(r1, 0) / nullif(v, 0) AS return_rate, coalesce(rv, 0) + 0.5 * coalesce(ro, 0) * coalesce(cps, 0) AS cost_of_returns
+       r1 / nullif(v, 0) AS return_rate, coalesce(rv, 0) + 0.5 * coalesce(ro, 0) * coalesce(cps, 0) AS cost_of_returns
 FROM m LEFT JOIN r USING (month) LEFT JOIN ov USING (month) LEFT JOIN sh USING (month)
 """
 
@@ -606,7 +606,7 @@ def vendor_scorecard(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     sla, rel, perf = ratio("on_time", "n_orders"), ratio("otif", "n_orders"), ratio("perfect", "n_orders")
     quality = F.lit(1.0) - ratio("defect", "n_orders")
     cancel = ratio("cancel", "n_orders")
-    risk = F.least(F.lit(1.0), 0.5 * late + 0.25 * (F.lit(1.0) - quality) + 0.15 * lt_std / 6.0 + 0.1 * cancel)
+    risk = _capped(0.5 * late + 0.25 * (F.lit(1.0) - quality) + 0.15 * lt_std / 6.0 + 0.1 * cancel, 1.0)
     margin = ratio("prof", "rev")
     composite = 100.0 * (0.4 * _z(rel) + 0.25 * _z(quality) + 0.2 * _z(F.lit(1.0) - risk)
                          + 0.15 * _z(_capped(margin / 0.12, 1.0)))
@@ -627,7 +627,8 @@ VENDOR_SCORECARD_SQL = CLEAN + """
   n AS (SELECT count(DISTINCT CASE WHEN is_late = 1 THEN order_id END) / count(DISTINCT order_id) AS late,
                stddev_samp(days_ship_real) AS lt FROM s),
   k AS (SELECT vendor_key, ot / v AS sla, rl / v AS reliability, pf / v AS perfect, 1 - df / v AS quality,
-               least(1, 0.5 * late + 0.25 * (df / v) + 0.15 * lt / 6 + 0.1 * cn / v) AS risk, margin FROM g, n),
+               CASE WHEN late IS NOT NULL AND lt IS NOT NULL
+                    THEN least(1, 0.5 * late + 0.25 * (df / v) + 0.15 * lt / 6 + 0.1 * cn / v) END AS risk, margin FROM g, n),
   c AS (SELECT *, 100 * (0.4 * coalesce(reliability, 0) + 0.25 * coalesce(quality, 0) + 0.2 * coalesce(1 - risk, 0)
                        + 0.15 * CASE WHEN margin IS NULL THEN 0 ELSE least(1, margin / 0.12) END) AS composite FROM k)
 SELECT vendor_key, sla, reliability, perfect, quality, risk, composite,

@@ -25,6 +25,8 @@ NORM_EPS = 1e-8
 LEX_EPS = 1e-6
 # Hybrid score weights: lexical, dense, and the per-token heading bonus.
 W_LEXICAL, W_DENSE, W_HEADING = 0.45, 0.55, 0.05
+# Questions that a text meets at a time.
+QUESTION_BLOCK = 256
 
 # Leading and trailing white space in the Unicode sense.
 _STRIP = r"(?U)^\s+|\s+$"
@@ -135,31 +137,37 @@ def lexical_search(chunks: DataFrame, cases: DataFrame, top_k: int = TOP_K) -> D
                       F.concat("title", F.lit(" ("), "chunk_id", F.lit(")")).alias("citation"))
 
 
-def hybrid_scores(chunks: DataFrame, cases: DataFrame) -> DataFrame:
+def in_blocks(questions: DataFrame, size: int = QUESTION_BLOCK) -> DataFrame:
+    """Questions in arrays of at most ``size``, one a row (``questions``), to be met by every text."""
+    block = F.floor(F.monotonically_increasing_id() / size)  # ids of a partition follow each other, from a multiple of 2^33
+    return questions.select(block.alias("block"), F.struct("*").alias("q")).groupBy("block").agg(
+        F.collect_list("q").alias("questions")).select("questions")
+
+
+def hybrid_scores(chunks: DataFrame, cases: DataFrame, block: int = QUESTION_BLOCK) -> DataFrame:
     """Lexical, dense and heading scores of every (question, section) pair.
 
-    Every pair is scored because zero scores are kept; the question set is a
-    bounded broadcast array, expanded per section row."""
-    qs = cases.select(F.struct("case_id", token_set(F.col("question")).alias("q_tokens"),
-                               hash_vector(F.col("question")).alias("q_vec")).alias("q"))
-    q_arr = qs.agg(F.collect_list("q")).scalar()
-    feats = _chunk_features(chunks)
-    pairs = feats.select("*", F.explode(q_arr).alias("q")).select("*", "q.case_id", "q.q_tokens", "q.q_vec")
+    Every pair is scored because zero scores are kept: sections meet the
+    questions block by block, and pairs carry ids and scores, no texts."""
+    qs = in_blocks(cases.select("case_id", token_set(F.col("question")).alias("q_tokens"),
+                                hash_vector(F.col("question")).alias("q_vec")), block)
+    feats = _chunk_features(chunks).drop("title", "text")
+    pairs = feats.crossJoin(qs).select(*feats.columns, F.inline("questions"))
     q_n = F.size("q_tokens")
     shared = F.size(F.array_intersect("c_tokens", "q_tokens"))
     lexical = F.when((q_n > 0) & (F.size("c_tokens") > 0), shared / (F.sqrt(q_n) + LEX_EPS)).otherwise(F.lit(0.0))
     dense = cosine(F.col("q_vec"), F.col("c_vec"))
     heading = F.size(F.array_intersect("q_tokens", "h_tokens")).cast("double")
-    return pairs.select("case_id", "chunk_id", "doc_id", "section", "title", "text", lexical.alias("lexical"),
-                        dense.alias("dense"), heading.alias("heading"))
+    return pairs.select("case_id", "chunk_id", "doc_id", "section", lexical.alias("lexical"), dense.alias("dense"),
+                        heading.alias("heading"))
 
 
-def hybrid_search(chunks: DataFrame, cases: DataFrame, top_k: int = TOP_K) -> DataFrame:
+def hybrid_search(chunks: DataFrame, cases: DataFrame, top_k: int = TOP_K, block: int = QUESTION_BLOCK) -> DataFrame:
     """Top sections per question by 0.45 lexical + 0.55 max(dense, 0) + 0.05 per heading token."""
-    s = hybrid_scores(chunks, cases)
+    s = hybrid_scores(chunks, cases, block)
     scored = s.withColumn("score", W_LEXICAL * F.col("lexical") + W_DENSE * F.greatest(F.col("dense"), F.lit(0.0))
                           + W_HEADING * F.col("heading"))
-    top = _top(scored, top_k)
+    top = _top(scored, top_k).join(chunks.select("chunk_id", "title", "text"), "chunk_id")
     return top.select("case_id", F.col("rank").cast("int").alias("rank"), "chunk_id", "score", "lexical", "dense",
                       _present(top), F.concat("title", F.lit(" ("), "chunk_id", F.lit(")")).alias("citation"))
 
@@ -188,16 +196,15 @@ def retrieval_eval(hits: DataFrame, cases: DataFrame) -> DataFrame:
                                       null_b.alias("terms_ok"), "hit_rate", "mean_precision", "term_hit_rate")))
 
 
-def note_search(docs: DataFrame, cases: DataFrame) -> DataFrame:
+def note_search(docs: DataFrame, cases: DataFrame, block: int = QUESTION_BLOCK) -> DataFrame:
     """Documents whose lower-cased title and body contain each question's
     words (longer than 2 characters, repeats counted); most matches first."""
     terms = cases.select("case_id", F.filter(word_list(F.col("question")), lambda w: F.length(w) > 2).alias("terms"))
-    q_arr = terms.agg(F.collect_list(F.struct("case_id", "terms"))).scalar()
     hay = F.lower(F.concat_ws(" ", "title", "body"))
-    pairs = docs.select("doc_id", hay.alias("hay"), F.explode(q_arr).alias("q"))
-    scored = pairs.select("q.case_id", "doc_id",
-                          F.size(F.filter("q.terms", lambda t: F.instr(F.col("hay"), t) > 0)).alias("score")) \
-        .filter(F.col("score") > 0)
+    matches = F.transform("questions", lambda q: F.struct(
+        q["case_id"].alias("case_id"), F.size(F.filter(q["terms"], lambda t: F.instr(F.col("hay"), t) > 0)).alias("score")))
+    scored = (docs.select("doc_id", hay.alias("hay")).crossJoin(in_blocks(terms, block))
+              .select("doc_id", F.inline(F.filter(matches, lambda m: m["score"] > 0))))
     order = Window.partitionBy("case_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
     return scored.select("case_id", "doc_id", F.col("score").cast("int").alias("score"),
                          F.row_number().over(order).cast("int").alias("rank"))

@@ -20,7 +20,7 @@ from tidewater.functions.columns import key_to_date
 from tidewater.functions.flags import clean_flags, flag_columns
 from tidewater.session import job_dir
 from tidewater.sources import store
-from tidewater.sources.tables import WAREHOUSE_TABLES, Tables
+from tidewater.sources.tables import WAREHOUSE_TABLES, Tables, table_path
 
 MANIFEST, PARTS = "_manifests", "_parts"
 
@@ -73,6 +73,19 @@ def _pieces(spark: SparkSession, files: list[dict], last: int) -> DataFrame:
             .repartition(len(files), "file").sortWithinPartitions("file", "start", "piece"))
 
 
+def tables_state(spark: SparkSession, root: str, names) -> str:
+    """A digest of the files behind tables (path, size, time of change), which tells without reading them whether they changed."""
+    conf, lines = spark.sparkContext._jsc.hadoopConfiguration(), []
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = path.getFileSystem(conf)
+        found = fs.listFiles(path, True)
+        while found.hasNext():
+            status = found.next()
+            lines.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(lines)).encode()).hexdigest()
+
+
 def _by_last_byte(files: list[dict]) -> dict[int, list[dict]]:
     return {last: [f for f in files if f["last"] == last] for last in {f["last"] for f in files if f["bytes"]}}
 
