@@ -11,6 +11,7 @@ every row is scored in ``mapInPandas`` against the small broadcast forest.
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import numpy as np
@@ -221,15 +222,15 @@ CHURN_KEPT = ("frequency", "monetary", "tenure_days", "otif_mean", "late_mean")
 CHURN_LEAKY = CHURN_KEPT + ("recency_days",)
 
 
-def churn_features(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def churn_features(orders: DataFrame, customers: DataFrame, as_of: datetime.date | None = None) -> DataFrame:
     """Per customer: orders, revenue, days since the last and the first order
-    (as of the latest order date), mean OTIF and late rates, and the churn
-    label (no order for more than 180 days)."""
+    (as of the latest order date, unless given), mean OTIF and late rates, and
+    the churn label (no order for more than 180 days)."""
     ltv = customer_ltv(orders, customers)
     dated = orders.filter(key_to_date("order_date_key").isNotNull())
     service = dated.groupBy("customer_key").agg(F.avg("is_otif").alias("otif_mean"),
                                                 F.avg("is_late").alias("late_mean"))
-    as_of = orders.agg(F.max(key_to_date("order_date_key"))).first()[0]
+    as_of = as_of or orders.agg(F.max(key_to_date("order_date_key"))).first()[0]
     recency = F.datediff(F.lit(as_of), "last_order")
     return ltv.join(service, "customer_key", "left").select(
         "customer_key", "frequency", "monetary", recency.alias("recency_days"),
