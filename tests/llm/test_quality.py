@@ -35,3 +35,14 @@ def test_odd_rows_and_missing_labels(spark):
     machine = fit_quality(spark, docs, labels)
     assert [r[0] for r in docs.select(quality_score(spark, "text", machine)).collect()] == [0.5] * 4
     assert docs.limit(0).select(quality_score(spark, "text", machine)).count() == 0
+
+
+def test_metadata_tells_apart_texts_that_are_alike(spark):
+    docs = spark.createDataFrame([(k, "the same words", ("blog", None)[k % 2]) for k in range(300)],
+                                 "doc_id long, text string, site string")
+    labels = docs.selectExpr("doc_id", "cast(site is null as int) as quality")
+    machine = fit_quality(spark, docs, labels, metadata=["site"])
+    scores = {r.site: r.score for r in docs.select("site", quality_score(spark, "text", machine).alias("score")).collect()}
+    assert scores[None] > 0.8 and scores["blog"] < 0.2
+    plain = fit_quality(spark, docs, labels)
+    assert len({r[0] for r in docs.select(quality_score(spark, "text", plain)).collect()}) == 1

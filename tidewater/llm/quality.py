@@ -8,7 +8,7 @@ the sum of their squares, so a score takes time in proportion to the text.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
@@ -53,24 +53,35 @@ def features(text: bytes) -> np.ndarray:
 N_SHAPE = len(structure(b"", [], set()))
 
 
-def _values(n: int) -> np.ndarray:
-    """Each structure feature counts 1; the words of a text have length 1 together."""
+def hashed_metadata(columns: Sequence[str]) -> Column:
+    """A bucket for each column's value (null has its own), between those of structure and words."""
+    first = N_SHAPE * LEVELS
+    return F.array(*[F.crc32(F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit("\0"))).cast("binary"))
+                     % (1024 - first) + first for name in columns]).cast("array<long>")
+
+
+def _values(n: int, n_single: int = N_SHAPE) -> np.ndarray:
+    """The first features, of metadata and structure, count 1 each; the words of a text have length 1 together."""
     values = np.ones(n, np.float32)
-    values[N_SHAPE:] = 1 / np.sqrt(max(1, n - N_SHAPE))
+    values[n_single:] = 1 / np.sqrt(max(1, n - n_single))
     return values
 
 
 class FactorisationMachine:
-    """Binary classifier; ``table`` has a row for each bucket: its weight, then its vector."""
+    """Binary classifier; ``table`` has a row for each bucket: its weight, then its vector.
+
+    ``metadata`` names the columns whose values are features too.
+    """
 
-    def __init__(self, buckets: int = BUCKETS, factors: int = FACTORS, seed: int = SEED):
-        self.bias = 0.0
+    def __init__(self, buckets: int = BUCKETS, factors: int = FACTORS, seed: int = SEED, metadata: Sequence[str] = ()):
+        self.bias, self.metadata = 0.0, tuple(metadata)
+        self.n_single = N_SHAPE + len(self.metadata)
         self.table = np.random.default_rng(seed).normal(0, 0.05, (buckets, 1 + factors)).astype(np.float32)
         self.table[:, 0] = 0
 
     def score(self, found: np.ndarray) -> float:
         """Probability of class 1 for one text's buckets."""
-        scaled = self.table[found] * _values(len(found))[:, None]
+        scaled = self.table[found] * _values(len(found), self.n_single)[:, None]
         total = scaled.sum(0)
         pairs = (total[1:] @ total[1:] - np.square(scaled[:, 1:]).sum()) / 2
         return float(1 / (1 + np.exp(-np.clip(self.bias + total[0] + pairs, -30, 30))))
@@ -80,7 +91,7 @@ class FactorisationMachine:
         seen, seen_bias, order = np.full_like(self.table, 1e-2), 1e-2, np.random.default_rng(SEED)
         for _ in range(epochs):
             for k in order.permutation(len(texts)):
-                found, values = texts[k], _values(len(texts[k]))[:, None]
+                found, values = texts[k], _values(len(texts[k]), self.n_single)[:, None]
                 rows = self.table[found]
                 error = self.score(found) - classes[k]
                 slope = np.empty_like(rows)
@@ -94,11 +105,12 @@ class FactorisationMachine:
 
 
 def fit_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame,
-                max_labelled: int = MAX_LABELLED) -> FactorisationMachine:
+                max_labelled: int = MAX_LABELLED, metadata: Sequence[str] = ()) -> FactorisationMachine:
     """Fit on labelled documents outside fold 0 of 5, ``max_labelled`` of them at most, chosen by a hash of their id.
 
-    Rows without id or label are left out, and of several labels of a document the lowest
-    counts.  Without any labelled document every score is 0.5.
+    Features are the words and structure of a text, and the values of the columns named as ``metadata``.
+    Rows without id or label are left out.  Of several labels of a document the lowest counts, and of several
+    texts the first in order.  Without any labelled document every score is 0.5.
     """
     ready_workers(spark)
     chosen = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~in_fold("doc_id", 5, 0))
@@ -109,29 +121,35 @@ def fit_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame,
         return pa.array([features(text) for text in each_text(texts)], pa.list_(pa.int64()))
 
     extract.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # max_labelled rows of two numbers
-            .dropDuplicates(["doc_id"])
-            .select("doc_id", "quality", F.arrow_udf(extract, "array<long>")(utf8("text")).alias("found")).collect())
+    rows = (docs.select("doc_id", F.struct("text", hashed_metadata(metadata).alias("about")).alias("doc"))
+            .join(F.broadcast(chosen), "doc_id")  # max_labelled rows of two numbers
+            .groupBy("doc_id", "quality").agg(F.min("doc").alias("doc"))
+            .select("doc_id", "quality", "doc.about", F.arrow_udf(extract, "array<long>")(utf8("doc.text")).alias("found"))
+            .collect())
     rows.sort(key=lambda row: row.doc_id)
-    machine = FactorisationMachine()
+    machine = FactorisationMachine(metadata=metadata)
     if rows:
-        machine.fit([np.array(row.found) for row in rows], [int(row.quality) for row in rows])
+        machine.fit([np.array(row.about + row.found, np.int64) for row in rows], [int(row.quality) for row in rows])
     else:
         machine.table[:] = 0
     return machine
 
 
 def quality_score(spark: SparkSession, text: Column | str, machine: FactorisationMachine) -> Column:
-    """Probability that a text is good.  Null counts as an empty text, which gets a score too."""
+    """Probability that a text is good.  Null counts as an empty text, which gets a score too.
+
+    The columns that the machine knows as metadata are read beside the text.
+    """
     ready_workers(spark)
     fitted = spark.sparkContext.broadcast(machine)  # a table of fixed size
 
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([fitted.value.score(features(text)) for text in each_text(batch)], pa.float64())
+    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, about in batches:
+            yield pa.array([fitted.value.score(np.concatenate([np.array(own.as_py(), np.int64), features(text)]))
+                            for text, own in zip(each_text(texts), about)], pa.float64())
 
-    score.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(score, "double")(utf8(text))
+    score.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
+    return F.arrow_udf(score, "double")(utf8(text), hashed_metadata(machine.metadata))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

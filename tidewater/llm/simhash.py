@@ -135,27 +135,33 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (a number) and ``component_id`` for each row of ``docs``.
+    """``doc_id``, ``version``, ``fingerprint`` (a number), ``component_id`` and ``stays`` for each row of ``docs``.
 
     Texts whose fingerprints differ in at most three bits are linked, and documents that links
     connect share the least ``doc_id`` among them.  Null and empty texts have fingerprint 0 and
     are linked like others.  A missing id is never the least; rows with equal ids stay apart.
+    ``version`` is a hash of the text.  ``stays`` is true for one text of each group, of the least id (of several
+    with that id, one), and for rows without an id.
     """
     work_dir(spark)
-    printed = docs.select("doc_id", fingerprint(spark, "text", shingle).alias("fingerprint")).checkpoint()
-    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_doc"))
+    printed = docs.select("doc_id", F.xxhash64("text").alias("version"),
+                          fingerprint(spark, "text", shingle).alias("fingerprint")).checkpoint()
+    distinct = printed.groupBy("fingerprint").agg(
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "version"))).alias("least_doc"))
     dealt = distinct.select(F.explode(anchors(F.col("fingerprint"))).alias("anchor"), "fingerprint")
     links = (dealt.repartition("anchor").sortWithinPartitions("anchor", "fingerprint")
              .mapInArrow(_links, "a long, b long"))
     roots = components(spark, links)
     member = (distinct.join(roots, distinct.fingerprint == roots.node, "left")
               .select("fingerprint", "least_doc", F.coalesce("root", "fingerprint").alias("root")))
-    least = member.groupBy("root").agg(F.min("least_doc").alias("component_id"))
-    return printed.join(member.join(least, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    least = member.groupBy("root").agg(F.min("least_doc").alias("least"))
+    stays = F.col("doc_id").isNull() | (F.struct("doc_id", "version") == F.col("least"))
+    return printed.join(member.join(least, "root").select("fingerprint", "least"), "fingerprint").select(
+        "doc_id", "version", "fingerprint", F.col("least.doc_id").alias("component_id"), stays.alias("stays"))
 
 
 def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its SimHash in hexadecimal and the least document it is connected to."""
     docs = spark.read.parquet(os.path.join(root, "documents.parquet"))
-    return near_duplicates(spark, docs).withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return near_duplicates(spark, docs).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

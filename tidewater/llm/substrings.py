@@ -177,13 +177,14 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, window: int = WINDOW
             .applyInArrow(compare, "doc_id long, version long, start long, n_words long"))
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW, run: int = RUN) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW, run: int = RUN,
+                   column: str = "repeats") -> DataFrame:
     """``docs`` with a column ``repeats``: ``n_words``, ``n_removed`` and ``kept``, the words left.
 
-    The kept words have one space between.  Null texts have no words.
+    The kept words have one space between.  Null texts have no words.  A column of that name is replaced;
+    give another name as ``column`` to keep it.
     """
-    if "repeats" in docs.columns:
-        docs = docs.drop("repeats")
+    docs = docs.drop(column)
     spans = (repeated_passages(spark, docs, window, run).groupBy("doc_id", "version")
              .agg(F.collect_list(F.struct("start", "n_words")).alias("spans")))
     kind = "n_words long, n_removed long, kept string"
@@ -208,8 +209,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW, r
     whole = docs.select(F.struct("*").alias("doc"))
     same = (F.col("doc.doc_id") == F.col("of_doc")) & (F.xxhash64("doc.text") == F.col("of_version"))
     return (whole.join(spans, same, "left")
-            .select("doc", F.arrow_udf(remove, kind)(utf8("doc.text"), "spans").alias("repeats"))
-            .select("doc.*", "repeats"))
+            .select("doc", F.arrow_udf(remove, kind)(utf8("doc.text"), "spans").alias(column))
+            .select("doc.*", column))
 
 
 def repeats_report(spark: SparkSession, root: str) -> DataFrame:
