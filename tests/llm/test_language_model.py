@@ -5,22 +5,26 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tidewater.llm import language_model
-from tidewater.llm.language_model import PRIOR, language_model_report, language_model_scores
+from tidewater.llm.language_model import PRIORS, language_model_report, language_model_scores
 
 
 def by_hand(docs, held_out):
     """Each text's known tokens and both scores, from plain counts."""
     texts = {doc: [*"".join(c.lower() if c.isascii() else c for c in text or "").encode().split(), None]
              for doc, text in docs}
-    one, two = Counter(), Counter()
+    one, two, three = Counter(), Counter(), Counter()
     for doc, words in texts.items():
         if not held_out(doc):
             one.update(words)
             two.update(zip([None, *words], words))
+            three.update(zip([None, *words], words, words[1:]))
     n, kinds, found = sum(one.values()), len(one), {}
     for doc, words in texts.items():
         root = [(one[w] + 1) / (n + kinds + 1) for w in words]
-        arcs = [(two[pair] + PRIOR * p) / (one[pair[0]] + PRIOR) for pair, p in zip(zip([None, *words], words), root)]
+        pairs = list(zip([None, *words], words))
+        arcs = [(two[pair] + PRIORS[0] * p) / (one[pair[0]] + PRIORS[0]) for pair, p in zip(pairs, root)]
+        arcs[1:] = [(three[*pair, word] + PRIORS[1] * p) / (two[pair] + PRIORS[1])
+                    for pair, word, p in zip(pairs, words[1:], arcs[1:])]
         found[doc] = (len(words), sum(one[w] > 0 for w in words), n, sum(map(math.log10, root)), sum(map(math.log10, arcs)))
     return found
 
@@ -31,7 +35,7 @@ def test_equals_plain_counts_over_several_shards(spark, monkeypatch):
     words = [f"w{k}" for k in range(30)] + ["É", "The", "the", "a\x1cb"]
     docs = [(k, " ".join(chance.choices(words, k=chance.randrange(60)))) for k in range(80)]
     docs += [(80, None), (81, ""), (82, "unseen only here"), (83, "x " * 5000)]
-    frame = spark.createDataFrame(docs, "doc_id long, text string").withColumn("shard", F.lit("extra"))
+    frame = spark.createDataFrame(docs, "doc_id long, text string").withColumn("shard", F.lit("extra")).repartition(7)
     rows = language_model_scores(spark, frame, F.col("doc_id") % 4 == 2).collect()
     expected = by_hand(docs, lambda doc: doc % 4 == 2)
     assert len(rows) == len(docs)
@@ -48,6 +52,19 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert language_model_scores(spark, docs.limit(0), F.lit(False)).count() == 0
 
 
-def test_pairs_predict_held_out_texts_better_than_single_words(spark, sf_mid):
+def test_a_text_seen_in_training_is_likelier_than_its_words_in_another_order(spark):
+    chance = random.Random(4)
+    words = [f"w{k}" for k in range(40)]
+    docs = [(k, " ".join(chance.choices(words, k=50))) for k in range(60)]
+    seen = docs[0][1].split()
+    docs += [(100, " ".join(seen)), (101, " ".join(chance.sample(seen, len(seen))))]
+    unknown = F.when(F.col("doc_id") >= 100, F.lit(True))  # null for the others, which are learnt
+    found = {r.doc_id: r for r in language_model_scores(
+        spark, spark.createDataFrame(docs, "doc_id long, text string"), unknown).collect()}
+    assert found[100].held_out and not found[0].held_out
+    assert found[100].score > found[101].score + 10 and found[100].score == found[0].score
+
+
+def test_longer_runs_predict_held_out_texts_better_than_single_words(spark, sf_mid):
     held = language_model_report(spark, sf_mid).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert held[0] > held[1]
