@@ -31,7 +31,7 @@ from tidewater.llm.words import LOWER, each_text, in_fold, ready_workers, spaced
 #: Texts that are read together.
 SHARD_BYTES = 8_000_000
 #: How many times what the shorter state says counts beside the words seen, after one word and after two.
-PRIORS = (20.0, 5.0)
+PRIORS = (20.0, 2.0)
 END = np.uint64(0x51ED270B7A3C9F15)  # stands for the end of a text, which is also what a text starts after
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
           "score double")
