@@ -1,8 +1,9 @@
+import random
 import re
 
 from pyspark.sql import functions as F
 
-from tidewater.llm.fingerprints import digest, likeness, signatures, spots
+from tidewater.llm.fingerprints import NEAR, digest, likeness, near_copies, signatures, spots
 
 
 def by_hand(text, anchors, chain):
@@ -58,3 +59,31 @@ def test_signatures_of_texts_with_enough_common_words_are_their_spots(spark):
     assert row[0] == row[1]
     odd = spark.createDataFrame([(None,), ("",), ("?",), ("!",)], "text string").select(signatures(F.col("text"))).collect()
     assert odd[0] == odd[1] and len({tuple(r[0]) for r in odd}) == 3 and all(len(r[0]) == 1 for r in odd)
+
+
+def test_near_copies_are_the_classes_of_all_pairs(spark):
+    chance = random.Random(5)
+    vocabulary = [f"word{k}" for k in range(300)]
+    docs = []
+    for _ in range(12):  # chains of edits, whose ends are no near copies of each other
+        words = [w for _ in range(40) for w in ("the", *chance.choices(vocabulary, k=2))]
+        for _ in range(chance.randrange(1, 9)):
+            docs.append(" ".join(words))
+            for _ in range(chance.randrange(4)):
+                words[3 * chance.randrange(len(words) // 3) + 1] = chance.choice(vocabulary)
+            words = words[:len(words) - 3 * chance.randrange(4)]
+    docs += [None, "", "?", "one two", docs[0], docs[0] + " home"]
+    order = chance.sample(range(len(docs)), len(docs))
+    rows = [(order[k], text) for k, text in enumerate(docs)] + [(None, docs[0]), (order[3], docs[3])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("root", F.lit("extra"))
+    sets = [set(r[0]) for r in frame.select(signatures(F.col("text"))).collect()]
+    label = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= NEAR:
+                label = [label[b] if own == label[a] else own for own in label]
+    least = {own: min(doc for (doc, _), other in zip(rows, label) if other == own and doc is not None) for own in label}
+    found = sorted((r.doc_id is None, r.doc_id, r.class_id) for r in near_copies(spark, frame).collect())
+    assert found == sorted((doc is None, doc, least[own]) for (doc, _), own in zip(rows, label))
+    assert 12 < len(set(label)) < len(rows) - 20
+    assert near_copies(spark, frame.limit(0)).count() == 0

@@ -6,13 +6,22 @@ elsewhere in the text, and menus or lists without common words add nothing to it
 few common words altogether, such as a table or one in another language, has a chain at every
 content word instead.  Two sets are alike by their Jaccard index, and sets whose sizes alone keep
 them apart are not compared.
+
+To find the near copies in a table, sets are partitioned by size and by their rarest signatures, of
+which two near copies share at least one.  There, each set is compared with one pivot.  What that
+connects needs no further comparison, so a group of many near copies is never compared in pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.simhash import components
+from tidewater.session import work_dir
+
 #: Common English, French, Spanish and German words.
 ANCHORS = """
 a about after all also an and are as at be been but by can for from had has have he her his if in into is it its more no
@@ -27,6 +36,8 @@ CHAIN = 2
 SPARSE = 5
 #: A text with at most so many content words is also known by its single words.
 SHORT = 8
+#: From this likeness on, two texts are near copies.
+NEAR = 0.8
 
 
 def _marked(text: Column, anchors: list[str] | None) -> Column:
@@ -91,3 +102,56 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     shared = F.size(F.array_intersect(a, b))
     small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
     return F.when(small >= least * large, shared / (small + large - shared)).otherwise(F.lit(0.0))
+
+
+def _cells(sets: DataFrame, least: float) -> DataFrame:
+    """``fingerprint``, ``spot`` and ``cell``: where each set of signatures may meet those that are alike.
+
+    Of ``n`` signatures all but ``least * n`` or so can be missing in a near copy, so one of the
+    rarest few is shared.  Sizes are cut into bands so wide that near copies are at most one apart.
+    """
+    n = F.size("own")
+    band = F.floor(F.log(n.cast("double")) / math.log(1 / least) + 1e-9)
+    spots_ = sets.select("fingerprint", band.alias("band"), (n - F.ceil(least * n - 1e-9) + 1).alias("enough"),
+                         F.explode("own").alias("spot"))
+    counts = spots_.groupBy("spot").agg(F.count("*").alias("sets"))
+    rarest = Window.partitionBy("fingerprint").orderBy("sets", "spot")
+    return (spots_.join(counts, "spot").withColumn("place", F.row_number().over(rarest))
+            .where("place <= enough and sets > 1")
+            .select("fingerprint", "spot", F.explode(F.array("band", F.col("band") + 1)).alias("cell")))
+
+
+def near_copies(spark: SparkSession, docs: DataFrame, least: float = NEAR) -> DataFrame:
+    """``doc_id``, ``fingerprint`` and ``class_id`` for each row of ``docs``.
+
+    Texts whose signatures have a Jaccard index of ``least`` (above 0, below 1) or more are linked, and
+    documents that links connect share the least ``doc_id`` among them.  No link is lost.  Null texts are
+    like empty ones.  A missing id is never the least; repeated rows stay.
+    """
+    work_dir(spark)
+    printed = (docs.select("doc_id", signatures(F.col("text")).alias("own"))
+               .select("doc_id", digest(F.col("own")).alias("fingerprint"), "own").checkpoint())
+    sets = printed.select("fingerprint", "own").dropDuplicates(["fingerprint"])
+    cells = _cells(sets, least).checkpoint()
+    key = ["spot", "cell"]
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        return (pairs.distinct().join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+                .where(likeness(F.col("of_a"), F.col("of_b"), least) >= least).select("a", "b"))
+
+    pivots = cells.groupBy(key).agg(F.min("fingerprint").alias("a"))
+    links = alike(cells.join(pivots, key).where("a != fingerprint").select("a", F.col("fingerprint").alias("b"))).checkpoint()
+    # Sets of a cell that are not connected to most others there are compared with all of it.
+    roots = components(spark, links)
+    placed = (cells.join(roots, cells.fingerprint == roots.node, "left")
+              .select(*key, "fingerprint", F.coalesce("root", "fingerprint").alias("root")).checkpoint())
+    main = (placed.groupBy(*key, "root").count().groupBy(key)
+            .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1"))
+    rest = placed.join(main, key).where("root != main").select(*key, F.col("fingerprint").alias("a"), F.col("root").alias("root_a"))
+    others = alike(rest.join(placed, key).where("root != root_a")
+                   .select(F.least("a", "fingerprint").alias("a"), F.greatest("a", "fingerprint").alias("b")))
+    roots = components(spark, links.union(others))
+    found = (printed.select("doc_id", "fingerprint").join(roots, F.col("fingerprint") == F.col("node"), "left")
+             .select("doc_id", "fingerprint", F.coalesce("root", "fingerprint").alias("root")))
+    classes = found.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    return found.join(classes, "root").select("doc_id", "fingerprint", "class_id")
