@@ -97,3 +97,16 @@ def test_traversals_read_the_written_graph_until_a_table_changes(spark, sf_small
         assert set(job(spark, root).inputFiles()) <= first
     os.utime(f"{root}/dim_product.parquet", (1, 1))
     assert not set(graph.current_graph(spark, root).inputFiles()) & first
+
+
+def test_only_whole_lines_are_shuffled_by_order(spark, sf_small):
+    """A line belongs to nine nodes and edges; these are combined where its order lies, also when no dimension is broadcast."""
+    t, threshold = Tables(spark, sf_small), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        built = graph.graph_build(t.orders, t.customers, t.products, t.warehouses)
+        plan = built._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    by_order = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "order_id" in line]
+    assert len(by_order) == 1 and "hashpartitioning(order_id" in by_order[0]

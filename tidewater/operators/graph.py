@@ -2,9 +2,9 @@
 inventory as nodes, with the edges between them carrying late revenue,
 OTIF and order counts.
 
-The graph is built in one pass: each order line emits one entity per node
-type and per edge type it belongs to, entities are combined per (entity,
-order) and then per entity.  Traversals are at most two hops, so they are
+The graph is built in one pass: lines are brought together by order, each
+emits one entity per node type and per edge type it belongs to, and entities
+are combined per order within the task and then over all orders.  Traversals are at most two hops, so they are
 plain joins of the (small) edge table.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.joins import product_attrs, warehouse_names
+from tidewater.functions.layout import whole_orders
 from tidewater.operators.kpis import is_late_rev
 from tidewater.session import job_dir
 from tidewater.sources import store
@@ -25,53 +26,48 @@ from tidewater.sources.tables import Tables
 GRAPH_COLUMNS = ("kind", "id", "type", "source", "target", "rel", "late_revenue", "otif_pct", "orders")
 
 
-def _node(type_: str, id_: Column) -> Column:
-    return F.struct(F.lit("node").alias("kind"), id_.alias("id"), F.lit(type_).alias("type"),
-                    F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("target"),
-                    F.lit(None).cast("string").alias("rel"))
-
-
-def _edge(rel: str, source: Column, target: Column) -> Column:
-    return F.struct(F.lit("edge").alias("kind"), F.lit(None).cast("string").alias("id"),
-                    F.lit(None).cast("string").alias("type"), source.alias("source"), target.alias("target"),
-                    F.lit(rel).alias("rel"))
+#: What a line belongs to: node types with their id, and edges with both ends.
+NODES = {"Customer": "seg", "Warehouse": "wh", "Region": "reg", "Product": "cat", "Supplier": "sup"}
+EDGES = {"ORDERS_FROM": ("seg", "wh"), "IN_REGION": ("wh", "reg"), "SOURCED_FROM": ("cat", "sup"), "SUPPLIES_WAREHOUSE": ("sup", "wh")}
 
 
 def graph_build(orders: DataFrame, customers: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Nodes and edges of the supply graph with late revenue, OTIF % and orders."""
-    per_line = orders.groupBy("customer_key", "warehouse_key", "product_key", "vendor_key", "order_id").agg(
-        F.count("*").alias("n"), F.sum("is_otif").alias("otif_n"),
-        F.sum(F.when(is_late_rev(), F.col("net_sales"))).alias("late_rev"))
-    lines = (per_line.join(customers.select("customer_key", "segment"), "customer_key")
+    lines = (orders.select("customer_key", "warehouse_key", "product_key", "vendor_key", "order_id", "is_otif",
+                           F.when(is_late_rev(), F.col("net_sales")).alias("late_rev"))
+             .join(customers.select("customer_key", "segment"), "customer_key")
              .join(product_attrs(products, "category_name"), "product_key")
              .join(warehouse_names(warehouses, "region_name").drop("warehouse_name"), "warehouse_key"))
-    seg = F.concat(F.lit("seg:"), F.coalesce(F.col("segment"), F.lit("UNKNOWN")))
-    wh = F.concat(F.lit("wh:"), F.col("warehouse_key").cast("string"))
-    reg = F.concat(F.lit("reg:"), F.col("region_name"))
-    cat = F.concat(F.lit("cat:"), F.col("category_name"))
-    sup = F.concat(F.lit("sup:"), F.col("vendor_key").cast("string"))
-    inv = F.concat(F.lit("inv:"), F.col("warehouse_key").cast("string"))
-    entities = F.array(
-        _node("Customer", seg), _node("Warehouse", wh), _node("Region", reg), _node("Product", cat),
-        _node("Supplier", sup),
-        _edge("ORDERS_FROM", seg, wh), _edge("IN_REGION", wh, reg), _edge("SOURCED_FROM", cat, sup),
-        _edge("SUPPLIES_WAREHOUSE", sup, wh), _edge("HOLDS", wh, inv))
-    keys = ["kind", "id", "type", "source", "target", "rel"]
-    exploded = lines.select("order_id", "n", "otif_n", "late_rev", F.explode(entities).alias("e")).select(
-        *[F.col(f"e.{k}").alias(k) for k in keys], "order_id", "n", "otif_n", "late_rev")
-    per_order = exploded.groupBy(*keys, "order_id").agg(F.sum("n").alias("n"), F.sum("otif_n").alias("otif_n"),
-                                                      F.sum("late_rev").alias("late_rev"))
-    g = per_order.groupBy(*keys).agg(F.coalesce(F.sum("late_rev"), F.lit(0.0)).alias("late_revenue"),
-                                     (F.sum("otif_n") * 100.0 / F.sum("n")).alias("otif_pct"),
-                                     F.count("*").alias("orders"))
-    measured = g.select(*keys, "late_revenue", F.when(F.col("kind") == "node", F.col("otif_pct")).alias("otif_pct"),
-                        "orders")
-    inventory = (measured.filter(F.col("type") == "Warehouse")
-                 .select(F.lit("node").alias("kind"), F.concat(F.lit("inv:"), F.substring("id", 4, 1 << 20)).alias("id"),
-                         F.lit("Inventory").alias("type"), *[F.lit(None).cast("string").alias(c) for c in ("source", "target", "rel")],
-                         F.lit(None).cast("double").alias("late_revenue"), F.lit(None).cast("double").alias("otif_pct"),
-                         F.lit(None).cast("long").alias("orders")))
-    return measured.unionByName(inventory).select(*GRAPH_COLUMNS)
+    ids = lines.select(
+        "order_id", "is_otif", "late_rev", F.concat(F.lit("seg:"), F.coalesce(F.col("segment"), F.lit("UNKNOWN"))).alias("seg"),
+        F.concat(F.lit("wh:"), F.col("warehouse_key").cast("string")).alias("wh"),
+        F.concat(F.lit("reg:"), F.col("region_name")).alias("reg"), F.concat(F.lit("cat:"), F.col("category_name")).alias("cat"),
+        F.concat(F.lit("sup:"), F.col("vendor_key").cast("string")).alias("sup"))
+    none = F.lit(None).cast("string")
+    entities = F.array(*(F.struct(F.lit(name).alias("what"), F.col(a).alias("a"), (F.col(b) if b else none).alias("b"))
+                         for name, (a, b) in ({name: (a, None) for name, a in NODES.items()} | EDGES).items()))
+    per_order = whole_orders(ids, orders).select("order_id", "is_otif", "late_rev", F.inline(entities)).groupBy(
+        "what", "a", "b", "order_id").agg(F.count("*").alias("n"), F.sum("is_otif").alias("otif_n"), F.sum("late_rev").alias("late_rev"))
+    found = per_order.groupBy("what", "a", "b").agg(
+        F.coalesce(F.sum("late_rev"), F.lit(0.0)).alias("late_revenue"),
+        (F.sum("otif_n") * 100.0 / F.sum("n")).alias("otif_pct"), F.count("*").alias("orders"))
+
+    def node(type_: Column, id_: Column, *measures: Column) -> Column:
+        return _row(F.lit("node"), id_, type_, none, none, none, *measures)
+
+    def edge(rel: Column, source: Column, target: Column) -> Column:
+        return _row(F.lit("edge"), none, none, source, target, rel, F.col("late_revenue"), F.lit(None), F.col("orders"))
+
+    what, a, inv = F.col("what"), F.col("a"), F.concat(F.lit("inv:"), F.substring("a", 4, 1 << 20))
+    own = F.when(what.isin(*NODES), node(what, a, *(F.col(c) for c in GRAPH_COLUMNS[-3:]))).otherwise(edge(what, a, F.col("b")))
+    # The stock of a warehouse has no lines of its own; the edge to it carries those of the warehouse.
+    stock = F.array(node(F.lit("Inventory"), inv, *[F.lit(None)] * 3), edge(F.lit("HOLDS"), a, inv))
+    return found.select(F.inline(F.when(what == "Warehouse", F.concat(F.array(own), stock)).otherwise(F.array(own))))
+
+
+def _row(*values: Column) -> Column:
+    types = ("string",) * 6 + ("double", "double", "long")
+    return F.struct(*(v.cast(t).alias(name) for name, t, v in zip(GRAPH_COLUMNS, types, values, strict=True)))
 
 
 def nodes(graph: DataFrame) -> DataFrame:
@@ -106,8 +102,8 @@ def supplier_rank(graph: DataFrame, limit: int = 8) -> DataFrame:
            .agg(F.sort_array(F.collect_list(F.struct((-F.coalesce("late_revenue", F.lit(0.0))).alias("k"),
                                                      F.col("target").alias("t")))).alias("w"))
            .select("id", F.transform("w", lambda x: x["t"]).alias("warehouses")))
-    order = Window.orderBy(F.coalesce("late_revenue", F.lit(0.0)).desc(), F.col("id").asc())
-    ranked = sup.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= limit)
+    order = F.coalesce("late_revenue", F.lit(0.0)).desc(), F.col("id").asc()
+    ranked = sup.orderBy(*order).limit(limit).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.join(whs, "id", "left").select(
         "rank", F.col("id").alias("supplier_id"), "late_revenue", "otif_pct",
         F.coalesce("warehouses", F.array().cast("array<string>")).alias("warehouses"))
