@@ -3,6 +3,7 @@
 import pandas as pd
 import pytest
 
+from tidewater.functions import layout
 from tidewater.operators import graph
 from tidewater.sources.tables import Tables
 
@@ -110,3 +111,10 @@ def test_only_whole_lines_are_shuffled_by_order(spark, sf_small):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     by_order = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "order_id" in line]
     assert len(by_order) == 1 and "hashpartitioning(order_id" in by_order[0]
+
+
+def test_more_lines_take_more_tasks(spark, monkeypatch):
+    """A task holds as many lines of a large table as of a small one."""
+    monkeypatch.setattr(layout, "LINES_PER_TASK", 10)
+    lines = spark.range(1000).withColumnRenamed("id", "order_id")
+    assert layout.whole_orders(lines, lines).rdd.getNumPartitions() == 100
