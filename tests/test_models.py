@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same, duck
 from tidewater.operators import forecast, risk
 from tidewater.plans import models
+from tidewater.sources.tables import Tables
 
 
 @pytest.mark.parametrize("which", ["mid", "odd"])
@@ -168,3 +169,19 @@ def test_importance_and_stale_runs(spark, sf_small, tmp_path, monkeypatch):
     products.to_parquet(f"{root}/dim_product.parquet")
     monkeypatch.setattr(models, "refresh_models", lambda *_: None)  # fitting again is not what this is about
     assert models.latest_run(spark, root) != run
+
+
+def test_the_demand_model_does_not_count_orders(spark, sf_small, monkeypatch):
+    """Its rows are those of the holdout, and no shuffle on the way to them goes by order."""
+    t, plans = Tables(spark, sf_small), []
+    checkpoint = type(t.orders).checkpoint
+
+    def seen(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(type(t.orders), "checkpoint", seen)
+    rows = forecast.model_rows(t)
+    assert len(plans) == 1 and "order_id" not in plans[0]
+    whole = forecast.time_holdout(forecast.demand_features(t.orders, t.products)).select(*rows.columns)
+    assert rows.count() == whole.count() and not rows.exceptAll(whole).count()

@@ -63,6 +63,18 @@ def time_holdout(features: DataFrame) -> DataFrame:
             .withColumn("split", F.coalesce(F.col("_s"), F.lit("train"))).drop("_s"))
 
 
+def model_rows(t: Tables) -> DataFrame:
+    """What the demand model reads of the holdout: ``units`` and the features by category and week.
+
+    Order lines are aggregated once, as the split looks at the small weekly table several times, and
+    their orders are not counted, which would shuffle every line.
+    """
+    work_dir(t.spark)
+    weekly = demand_features(t.orders, t.products).select(
+        "category_name", "week_start_date", "units", *(name for name in FEATURES if name != "category_code"))
+    return time_holdout(weekly.checkpoint())
+
+
 def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
 
@@ -227,7 +239,7 @@ def train_demand(spark: SparkSession, root: str, out: str) -> tuple[GBTRegressio
     """Fit on the training weeks, save the model under ``out``/model and the
     parameters and holdout metrics under ``out``/report; return the model and
     the test-week predictions of every model (the fitted one and lag-1)."""
-    holdout = time_holdout(_features(spark, root)).checkpoint()
+    holdout = model_rows(Tables(spark, root)).checkpoint()
     model = fit_demand_model(holdout)
     model.save(f"{out}/model")
     holdout.select("category_name", "category_code").distinct().write.parquet(f"{out}/codes")
