@@ -185,3 +185,17 @@ def test_the_demand_model_does_not_count_orders(spark, sf_small, monkeypatch):
     assert len(plans) == 1 and "order_id" not in plans[0]
     whole = forecast.time_holdout(forecast.demand_features(t.orders, t.products)).select(*rows.columns)
     assert rows.count() == whole.count() and not rows.exceptAll(whole).count()
+
+
+def test_anomaly_training_aggregates_the_lines_once(spark, sf_mid, tmp_path):
+    features = risk.anomaly_features(Tables(spark, sf_mid).orders)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    n = features.count()
+    risk.train_anomaly(features.repartition(1).mapInArrow(counted, features.schema), str(tmp_path))
+    assert n and reads.value <= 2 * n  # a checkpoint reads its rows twice

@@ -28,7 +28,7 @@ from tidewater.functions.columns import iso_week_start, key_to_date, sum0
 from tidewater.functions.joins import product_attrs
 from tidewater.functions.sql_twin import CLEAN, key_date
 from tidewater.operators.kpis import customer_ltv, is_rev
-from tidewater.session import job_dir, ship_package
+from tidewater.session import job_dir, ship_package, work_dir
 from tidewater.sources.tables import Tables
 
 # ---------------------------------------------------------------- anomaly features
@@ -428,6 +428,8 @@ def train_stockout(stock: DataFrame, out: str) -> DataFrame:
 def train_anomaly(features: DataFrame, out: str) -> DataFrame:
     """Grow and save the forest, write the full score table; return it."""
     spark = features.sparkSession
+    work_dir(spark)
+    features = features.checkpoint()  # a small table, read several times
     keys = ["warehouse_key", "week_start_date"]
     fit_forest(features, keys, list(ANOMALY_Z)).write.parquet(f"{out}/anomaly_forest")
     forest = spark.read.parquet(f"{out}/anomaly_forest")

@@ -180,7 +180,7 @@ def permutation_importance(spark: SparkSession, root: str, run_dir: str) -> Data
     t, out = Tables(spark, root), []
     path, found = f"{run_dir}/demand/model", {}
     if _exists(spark, path):
-        test = forecast.time_holdout(forecast.demand_features(t.orders, t.products)).where("split = 'test'")
+        test = forecast.model_rows(t).where("split = 'test'")
         scored = forecast.predict_demand(GBTRegressionModel.load(path), with_shuffled(test, forecast.FEATURES))
         error = F.round(F.avg(F.abs(F.col("prediction") - F.col("units"))), 9)  # the order of a sum shows beyond
         found = {r["shuffled"]: r["mae"] for r in scored.groupBy("shuffled").agg(error.alias("mae")).collect()}
