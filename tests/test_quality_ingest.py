@@ -107,6 +107,15 @@ def test_landing_copies_files_that_are_too_large_for_one_row(spark, tmp_path):
         assert (tmp_path / "to" / "files" / rows[name].sha256 / name).read_bytes() == data
 
 
+def test_a_task_reads_the_pieces_of_one_file_only(spark, tmp_path):
+    """However many files there are, the largest one sets what a task reads."""
+    for k in range(24):  # made-up bytes, not real tables
+        (tmp_path / f"{k}.parquet").write_bytes(b"%d 1 PAR1" % k * 50)
+    files = ingest.raw_files(spark, str(tmp_path))
+    tasks = ingest._pieces(spark, files, files[0]["last"]).select("file", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == len({t.file for t in tasks}) == len({t.task for t in tasks}) == 24
+
+
 def test_a_table_of_part_files_lands_and_only_changed_parts_are_copied_again(spark, tmp_path):
     import hashlib
     # Made-up part files; two have the same name in different folders.

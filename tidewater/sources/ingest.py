@@ -60,7 +60,7 @@ def raw_files(spark: SparkSession, root: str, pattern: str = "*.parquet") -> lis
 
 
 def _pieces(spark: SparkSession, files: list[dict], last: int) -> DataFrame:
-    """The bytes of files that end with the byte ``last``, cut after each such byte, in order and each file in one task.
+    """The bytes of files that end with the byte ``last``, cut after each such byte, in order and each file in a task of its own.
 
     Spark's text reader and writer leave bytes as they are, so files of any size and in any
     store can be read and written in pieces.  ``value`` lacks the byte that ends the piece.
@@ -70,7 +70,7 @@ def _pieces(spark: SparkSession, files: list[dict], last: int) -> DataFrame:
             .select(F.input_file_name().alias("address"), F.col("_metadata.file_block_start").alias("start"),
                     F.monotonically_increasing_id().alias("piece"), "value")
             .join(F.broadcast(numbers), "address").drop("address")  # one row for each file
-            .repartition(len(files), "file").sortWithinPartitions("file", "start", "piece"))
+            .repartitionById(len(files), "file").sortWithinPartitions("file", "start", "piece"))
 
 
 def tables_state(spark: SparkSession, root: str, names) -> str:
