@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
@@ -63,6 +64,14 @@ def test_nothing_is_fitted_when_nobody_left(spark, tmp_path):
     assert {r.probability for r in churn_window.churn_next_window(window, str(tmp_path / "run")).collect()} == {None}
 
 
+def test_churn_is_scored_after_counts_were_observed(spark, tmp_path):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).count()
+    window = spark.range(40).selectExpr(
+        "id AS customer_key", "id AS frequency", "double(id) AS monetary", "int(id) AS recency_days", "int(id) AS tenure_days",
+        "1D AS otif_mean", "0D AS late_mean", "int(id % 2) AS churned")
+    assert churn_window.churn_next_window(window, str(tmp_path / "run")).where("probability BETWEEN 0 AND 1").count() == 40
+
+
 def test_adjusted_rates_equal_newton_steps(spark, sf_small):
     t = Tables(spark, sf_small)
     groups = late_drivers.shipment_factors(t.raw("fact_shipments"), order_rollup(t.orders, t.warehouses, t.products), t.customers)

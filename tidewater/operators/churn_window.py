@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -49,7 +49,8 @@ def churn_next_window(window: DataFrame, out: str) -> DataFrame:
             StandardScaler(inputCol="_raw", outputCol="_features", withMean=True),
             LogisticRegression(featuresCol="_features", labelCol="churned", probabilityCol="_p", regParam=0.001)]).fit(train)
         model.save(f"{out}/model")
-        scored = model.transform(filled).withColumn("probability", vector_to_array("_p")[1])
+        # The fitted model holds its summary and so the session, which can't be sent to tasks once a count was observed.
+        scored = PipelineModel.load(f"{out}/model").transform(filled).withColumn("probability", vector_to_array("_p")[1])
     scored.select("customer_key", "frequency", "monetary", "recency_days", "tenure_days", "otif_mean", "late_mean", "churned",
                   "holdout", "probability").write.parquet(f"{out}/scores")
     scores = spark.read.parquet(f"{out}/scores")
