@@ -156,7 +156,7 @@ def test_importance_and_stale_runs(spark, sf_small, tmp_path, monkeypatch):
 
     from tidewater.plans import models
     root = str(tmp_path / "tables")
-    shutil.copytree(sf_small, root)
+    shutil.copytree(sf_small, root, copy_function=shutil.copyfile)  # the tables may be read-only
     run = models.latest_run(spark, root)
     assert models.latest_run(spark, root) == run
     found = models.permutation_importance(spark, root, run).toPandas()
