@@ -116,6 +116,27 @@ def test_a_task_reads_the_pieces_of_one_file_only(spark, tmp_path):
     assert len(tasks) == len({t.file for t in tasks}) == len({t.task for t in tasks}) == 24
 
 
+def test_a_large_file_is_digested_and_copied_in_many_tasks(spark, tmp_path):
+    """No task gets more than a few splits, whatever the size of the file."""
+    import hashlib
+    import random
+    data = random.Random(3).randbytes(130_000) + b"PAR1"  # made-up bytes, not a real table
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "a.parquet").write_bytes(data)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        files = ingest.raw_files(spark, str(tmp_path / "raw"))
+        assert set(ingest.file_digests(spark, files).values()) == {hashlib.sha256(data).hexdigest()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    read = [r.n for r in files[0]["text"].groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("value") + 1).alias("n")).collect()]
+    assert sum(read) == len(data) and max(read) < 25_000
+    files[0]["target"] = str(tmp_path / "to" / "a.parquet")
+    ingest.copy_files(spark, files, str(tmp_path / "staging"))
+    assert (tmp_path / "to" / "a.parquet").read_bytes() == data
+
+
 def test_a_table_of_part_files_lands_and_only_changed_parts_are_copied_again(spark, tmp_path):
     import hashlib
     # Made-up part files; two have the same name in different folders.

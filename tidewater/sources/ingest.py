@@ -10,15 +10,19 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import os
 import uuid
+from collections.abc import Callable, Iterator
 from fnmatch import fnmatchcase
+from itertools import accumulate, groupby, pairwise
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import key_to_date
+from tidewater.functions.digests import Sha256
 from tidewater.functions.flags import clean_flags, flag_columns
-from tidewater.session import job_dir
+from tidewater.session import job_dir, ship_package
 from tidewater.sources import store
 from tidewater.sources.tables import WAREHOUSE_TABLES, Tables, table_path
 
@@ -59,8 +63,8 @@ def raw_files(spark: SparkSession, root: str, pattern: str = "*.parquet") -> lis
     return sorted(files, key=lambda f: (f["table"], f["name"]))
 
 
-def _pieces(spark: SparkSession, files: list[dict], last: int) -> DataFrame:
-    """The bytes of files that end with the byte ``last``, cut after each such byte, in order and each file in a task of its own.
+def _text(spark: SparkSession, files: list[dict], last: int) -> DataFrame:
+    """The bytes of files that end with the byte ``last``, cut after each such byte, in order within each split of a file.
 
     Spark's text reader and writer leave bytes as they are, so files of any size and in any
     store can be read and written in pieces.  ``value`` lacks the byte that ends the piece.
@@ -69,8 +73,53 @@ def _pieces(spark: SparkSession, files: list[dict], last: int) -> DataFrame:
     return (spark.read.option("lineSep", chr(last)).option("encoding", "ISO-8859-1").text([f["path"] for f in files])
             .select(F.input_file_name().alias("address"), F.col("_metadata.file_block_start").alias("start"),
                     F.monotonically_increasing_id().alias("piece"), "value")
-            .join(F.broadcast(numbers), "address").drop("address")  # one row for each file
-            .repartitionById(len(files), "file").sortWithinPartitions("file", "start", "piece"))
+            .join(F.broadcast(numbers), "address").drop("address"))  # one row for each file
+
+
+def _pieces(spark: SparkSession, files: list[dict], last: int) -> DataFrame:
+    """The pieces of ``_text`` in order and each file in a task of its own."""
+    return _text(spark, files, last).repartitionById(len(files), "file").sortWithinPartitions("file", "start", "piece")
+
+
+def _splits(spark: SparkSession, files: list[dict], last: int) -> tuple[DataFrame, list[list[tuple]]]:
+    """The ``_text`` of files and, for each file in order, its splits: file, start, task and size.
+
+    No task gets more of a file than Spark's reader gives it (``spark.sql.files.maxPartitionBytes``).  The
+    session of its own keeps the splits as they are when executors come or go.
+    """
+    session, most = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.conf.set(most, spark.conf.get(most))
+    session.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
+    text, splits = _text(session, files, last), [[] for _ in files]
+    sizes = (text.select("file", "start", F.spark_partition_id().alias("task"), (F.octet_length("value") + 1).alias("bytes"))
+             .groupBy("file", "start", "task").agg(F.sum("bytes").alias("bytes")))
+    for r in sorted(sizes.collect()):
+        splits[r.file].append(tuple(r))
+    return text, splits
+
+
+def _each_split(text: DataFrame, last: int, splits: list[tuple], work: Callable[[tuple, Iterator[bytes]], bytes]) -> dict[int, bytes]:
+    """What ``work`` makes of the bytes of each of ``splits``, by file; only the tasks that hold them run."""
+    import pyarrow as pa
+
+    wanted = {split[:2] for split in splits}
+
+    def chunks(batches):
+        for batch in batches:
+            numbers, starts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            new = (numbers[1:] != numbers[:-1]) | (starts[1:] != starts[:-1])
+            for a, b in pairwise([0, *(new.nonzero()[0] + 1).tolist(), len(numbers)]):
+                if a < b and (split := (int(numbers[a]), int(starts[a]))) in wanted:
+                    yield split, b"".join(batch.column(2).slice(a, b - a).to_pylist())
+
+    def run(batches):
+        for split, own in groupby(chunks(batches), key=lambda c: c[0]):
+            made = work(split, (data for _, data in own))
+            yield pa.RecordBatch.from_arrays([pa.array([split[0]], pa.int32()), pa.array([made], pa.binary())], ["file", "made"])
+
+    whole = F.concat(F.col("value").cast("binary"), F.lit(bytearray([last])))
+    made = text.select("file", "start", whole.alias("data")).mapInArrow(run, "file int, made binary").rdd
+    return {r.file: bytes(r.made) for r in text.sparkSession.sparkContext.runJob(made, list, sorted({split[2] for split in splits}))}
 
 
 def tables_state(spark: SparkSession, root: str, names) -> str:
@@ -91,37 +140,58 @@ def _by_last_byte(files: list[dict]) -> dict[int, list[dict]]:
 
 
 def file_digests(spark: SparkSession, files: list[dict]) -> dict[str, str]:
-    """The SHA-256 of every file by path, worked out in tasks that hold a piece at a time."""
-    import pyarrow as pa
-
-    def hashed(batches):
-        states, sizes = {}, {}
-        for batch in batches:
-            numbers, ends = batch.column(0).to_numpy(), batch.column(1)
-            edges = [0, *((numbers[1:] != numbers[:-1]).nonzero()[0] + 1).tolist(), len(numbers)]
-            for a, b in zip(edges, edges[1:]):
-                if a < b:
-                    state = states.setdefault(int(numbers[a]), hashlib.sha256())
-                    data = b"".join(ends.slice(a, b - a).to_pylist())
-                    state.update(data)
-                    sizes[int(numbers[a])] = sizes.get(int(numbers[a]), 0) + len(data)
-        yield pa.RecordBatch.from_arrays([pa.array(list(states), pa.int32()), pa.array(list(sizes.values()), pa.int64()),
-                                          pa.array([s.hexdigest() for s in states.values()], pa.string())],
-                                         ["file", "bytes", "sha256"])
+    """The SHA-256 of every file by path; ``files`` keep where their splits are found, for copies.
 
+    A digest runs through a file in order.  So the first splits of all files are digested at once, then their
+    second splits from where the first ones ended, and so on: no task reads a large file whole.
+    """
+    ship_package(spark)
     digests = {f["path"]: hashlib.sha256().hexdigest() for f in files if not f["bytes"]}
     for last, group in _by_last_byte(files).items():
-        whole = F.concat(F.col("value").cast("binary"), F.lit(bytearray([last])))
-        for r in _pieces(spark, group, last).select("file", whole.alias("value")).mapInArrow(
-                hashed, "file int, bytes long, sha256 string").collect():
-            if r["bytes"] != group[r["file"]]["bytes"]:
-                raise OSError(f"{group[r['file']]['path']} changed while it was read")
-            digests[group[r["file"]]["path"]] = r["sha256"]
+        text, splits = _splits(spark, group, last)
+        for f, own in zip(group, splits):
+            f["text"], f["splits"] = text, own
+            if sum(size for _, _, _, size in own) != f["bytes"]:
+                raise OSError(f"{f['path']} changed while it was read")
+        states = {}
+
+        def go_on(split, parts):
+            digest = Sha256(states.get(split[0]))
+            for data in parts:
+                digest.update(data)
+            return digest.state
+
+        for k in range(max(map(len, splits))):
+            states |= _each_split(text, last, [own[k] for own in splits if k < len(own)], go_on)
+        digests |= {f["path"]: Sha256(states[file]).hexdigest() for file, f in enumerate(group)}
     return digests
 
 
+def _write_in_place(files: list[dict], last: int, folder: str) -> None:
+    """Copy digested files to ``<folder>/<number>`` in a file system that all tasks share.
+
+    Each task writes its splits at their places in the copies.
+    """
+    places = {}
+    for k, f in enumerate(files):
+        sizes = [size for _, _, _, size in f["splits"]]
+        places |= {split[:2]: (k, offset) for split, offset in zip(f["splits"], accumulate(sizes, initial=0))}
+
+    def write(split, parts):
+        k, offset = places[split]
+        with open(os.open(f"{folder}/{k}", os.O_WRONLY | os.O_CREAT, 0o644), "wb") as out:
+            out.seek(offset)
+            out.writelines(parts)
+        return b""
+
+    _each_split(files[0]["text"], last, [split for f in files for split in f["splits"]], write)
+
+
 def copy_files(spark: SparkSession, files: list[dict], staging: str) -> None:
-    """Copy each file to its ``target``; tasks write the copies under ``staging``, from where they are moved."""
+    """Copy each file, digested before, to its ``target``; tasks write the copies under ``staging``, from where they are moved.
+
+    In a shared local file system many tasks write a large file together; in other stores one task writes each file.
+    """
     conf, path = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     for f in files:
         target = path(f["target"])
@@ -129,12 +199,18 @@ def copy_files(spark: SparkSession, files: list[dict], staging: str) -> None:
         if not f["bytes"]:
             target.getFileSystem(conf).create(target, False).close()
     for last, group in _by_last_byte(files).items():
-        out = f"{staging}/{last}"
-        (_pieces(spark, group, last).select("file", "value").write.partitionBy("file").option("lineSep", chr(last))
-         .option("encoding", "ISO-8859-1").option("compression", "none").option("maxRecordsPerFile", 0).text(out))
+        out = path(f"{staging}/{last}")
+        fs = out.getFileSystem(conf)
+        if fs.getUri().getScheme() == "file":
+            fs.mkdirs(out)
+            _write_in_place(group, last, fs.makeQualified(out).toUri().getPath())
+            copies = "{}"
+        else:
+            (_pieces(spark, group, last).select("file", "value").write.partitionBy("file").option("lineSep", chr(last))
+             .option("encoding", "ISO-8859-1").option("compression", "none").option("maxRecordsPerFile", 0).text(out.toString()))
+            copies = "file={}/part-*"
         for k, f in enumerate(group):
-            fs = path(out).getFileSystem(conf)
-            parts = fs.globStatus(path(f"{out}/file={k}/part-*"))
+            parts = fs.globStatus(path(out, copies.format(k)))
             if len(parts) != 1 or parts[0].getLen() != f["bytes"] or not fs.rename(parts[0].getPath(), path(f["target"])):
                 raise OSError(f"{f['path']} was not copied whole")
 
